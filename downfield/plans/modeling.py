@@ -168,7 +168,7 @@ def _outcome_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = current.filter(X.is_run_or_pass() & F.col("yards_gained").isNotNull()
                           & FE.complete_numerics())
     return PC.prepared_rows(rows.select(
-        *KEY, "feed_ts", *MODEL_FEATURES, "yards_gained", "down", "play_type",
+        *KEY, "feed_ts", *MODEL_FEATURES, "yards_gained", "play_type",
         (F.col("play_type") == "pass").cast("double").alias("is_pass"),
         X.success_label().alias("success_label")))
 
