@@ -68,15 +68,27 @@ def collect_manifest(levels: DataFrame, numerics: list[str] = NUMERIC_FEATURES,
     by_feature: dict[str, list[tuple[int, str]]] = {f: [] for f in features}
     for r in got:
         by_feature[r["feature"]].append((r["position"], r["level"]))
+    return _manifest({f: [lv for _, lv in sorted(by_feature[f])] for f in features},
+                     numerics, features)
+
+
+def _manifest(levels: dict[str, list[str]], numerics: list[str],
+              features: list[str]) -> Manifest:
     indicators = []
     for f in features:
-        lv = sorted(by_feature[f])
-        if len(lv) > MAX_LEVELS:
-            raise ValueError(f"{f} has {len(lv)} levels; more than {MAX_LEVELS}")
-        indicators.extend((f, level) for _, level in lv[1:])
+        if len(levels[f]) > MAX_LEVELS:
+            raise ValueError(f"{f} has {len(levels[f])} levels; more than {MAX_LEVELS}")
+        indicators.extend((f, level) for level in levels[f][1:])
     return Manifest(tuple(numerics), tuple(indicators))
 
 
+def fit_manifest(rows: DataFrame, numerics: list[str] = NUMERIC_FEATURES,
+                 features: list[str] = CATEGORICAL_FEATURES) -> Manifest:
+    """The manifest of ``rows``: one aggregate of sorted distinct levels."""
+    sets = rows.selectExpr(*[f"sort_array(collect_set(`{c}`)) AS `{c}`" for c in features]).first()
+    return _manifest({f: list(sets[f] or []) for f in features}, numerics, features)
+
+
 def _sql_string(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -97,23 +109,25 @@ def vector_columns(manifest: Manifest) -> list[str]:
 
 
 def encode_long(rows: DataFrame, manifest: Manifest, id_col: str = "case_id") -> DataFrame:
-    """One row per id and manifest name with the encoded value."""
-    items = [F.struct(F.lit(n).alias("name"), F.col(n).cast("double").alias("value"))
+    """One row per id and manifest name with the encoded value.
+
+    Built as one SQL expression, so the plan costs a few calls however many
+    levels the manifest holds.
+    """
+    items = [f"named_struct('name', {_sql_string(n)}, 'value', CAST(`{n}` AS DOUBLE))"
              for n in manifest.numerics]
     for f, level in manifest.indicators:
-        hit = F.coalesce(F.col(f) == F.lit(level), F.lit(False)).cast("double")
-        items.append(F.struct(F.lit(f"{f}_{level}").alias("name"), hit.alias("value")))
-    return rows.select(id_col, F.explode(F.array(*items)).alias("e")).select(
-        id_col, "e.name", "e.value")
+        hit = f"CAST(coalesce(`{f}` = {_sql_string(level)}, false) AS DOUBLE)"
+        items.append(f"named_struct('name', {_sql_string(f + '_' + level)}, 'value', {hit})")
+    return rows.selectExpr(f"`{id_col}`", f"inline(array({', '.join(items)}))")
 
 
 def complete_numerics(numerics: list[str] = NUMERIC_FEATURES,
                       doubles: tuple[str, ...] = ("wp", "vegas_wp", "ep")) -> Column:
     """True when every numeric input is set (and not NaN)."""
-    ok = F.lit(True)
-    for n in numerics:
-        ok = ok & ~X.is_missing(n, is_double=n in doubles)
-    return ok
+    parts = [f"`{n}` IS NOT NULL" + (f" AND NOT isnan(`{n}`)" if n in doubles else "")
+             for n in numerics]
+    return F.expr(" AND ".join(parts) or "true")
 
 
 def split_side(seed: int = 42, test_fraction: float = 0.2,

@@ -19,46 +19,49 @@ def accuracy(df: DataFrame, label: str, prediction: str) -> DataFrame:
         .select("rows", safe_ratio(F.col("_hit"), F.col("rows")).alias("accuracy"))
 
 
+REPORT_SCHEMA = "class string, precision double, recall double, f1 double, support bigint"
+
+
+def confusion_counts(df: DataFrame, label: str, prediction: str) -> dict[tuple, int]:
+    """(true, predicted) -> rows; one aggregate of at most classes^2 rows."""
+    pairs = df.groupBy(F.col(label).alias("t"), F.col(prediction).alias("p")).count()
+    return {(r["t"], r["p"]): r["count"] for r in pairs.collect()}
+
+
+def report_rows(counts: dict[tuple, int]) -> list[tuple]:
+    """Classification report rows from confusion counts.
+
+    Classes are the union of true and predicted labels (nulls left out);
+    precision = TP / predicted, recall = TP / support,
+    f1 = 2 TP / (predicted + support), a zero denominator giving 0. Then
+    accuracy (in f1), the macro average and the support-weighted average,
+    both summary rows carrying the total support.
+    """
+    def ratio(a: float, b: float) -> float:
+        return a / b if b else 0.0
+
+    classes = sorted({c for pair in counts for c in pair if c is not None})
+    rows, total, hits = [], 0, 0
+    for c in classes:
+        tp = counts.get((c, c), 0)
+        support = sum(n for (t, _), n in counts.items() if t == c)
+        predicted = sum(n for (_, p), n in counts.items() if p == c)
+        rows.append((c, ratio(tp, predicted), ratio(tp, support),
+                     ratio(2 * tp, predicted + support), support))
+        total += support
+        hits += tp
+    k = len(rows)
+    macro = [sum(r[i] for r in rows) / k if k else 0.0 for i in (1, 2, 3)]
+    weighted = [ratio(sum(r[i] * r[4] for r in rows), total) for i in (1, 2, 3)]
+    return rows + [("accuracy", None, None, ratio(hits, total), total),
+                   ("macro avg", *macro, total), ("weighted avg", *weighted, total)]
+
+
 def classification_report(df: DataFrame, label: str, prediction: str) -> DataFrame:
     """Per-class precision, recall, F1 and support, then accuracy, macro and
-    weighted averages. Classes are the union of true and predicted labels;
-    a zero denominator gives 0."""
-    pairs = df.groupBy(F.col(label).alias("t"), F.col(prediction).alias("p")).count()
-    true_n = pairs.groupBy(F.col("t").alias("class")).agg(F.sum("count").alias("support"))
-    pred_n = pairs.groupBy(F.col("p").alias("class")).agg(F.sum("count").alias("predicted"))
-    hits = pairs.filter(F.col("t") == F.col("p")).select(
-        F.col("t").alias("class"), F.col("count").alias("tp"))
-    per = (true_n.join(pred_n, "class", "full_outer").join(hits, "class", "left")
-           .filter(F.col("class").isNotNull())
-           .select("class",
-                   F.coalesce("tp", F.lit(0)).alias("tp"),
-                   F.coalesce("predicted", F.lit(0)).alias("predicted"),
-                   F.coalesce("support", F.lit(0)).cast("bigint").alias("support")))
-    per = per.select("class",
-                     safe_ratio(F.col("tp"), F.col("predicted")).alias("precision"),
-                     safe_ratio(F.col("tp"), F.col("support")).alias("recall"),
-                     safe_ratio(2 * F.col("tp"), F.col("predicted") + F.col("support")).alias("f1"),
-                     "support", "tp")
-    totals = per.agg(F.sum("support").alias("n"), F.sum("tp").alias("tp"),
-                     F.avg("precision").alias("mp"), F.avg("recall").alias("mr"),
-                     F.avg("f1").alias("mf"),
-                     F.sum(F.col("precision") * F.col("support")).alias("wp"),
-                     F.sum(F.col("recall") * F.col("support")).alias("wr"),
-                     F.sum(F.col("f1") * F.col("support")).alias("wf"))
-    n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
-    summary = totals.select(F.explode(F.array(
-        F.struct(F.lit("accuracy").alias("class"), F.lit(None).cast("double").alias("precision"),
-                 F.lit(None).cast("double").alias("recall"),
-                 safe_ratio(F.col("tp"), F.col("n")).alias("f1"), n.alias("support")),
-        F.struct(F.lit("macro avg").alias("class"), F.coalesce("mp", F.lit(0.0)).alias("precision"),
-                 F.coalesce("mr", F.lit(0.0)).alias("recall"),
-                 F.coalesce("mf", F.lit(0.0)).alias("f1"), n.alias("support")),
-        F.struct(F.lit("weighted avg").alias("class"),
-                 safe_ratio(F.col("wp"), F.col("n")).alias("precision"),
-                 safe_ratio(F.col("wr"), F.col("n")).alias("recall"),
-                 safe_ratio(F.col("wf"), F.col("n")).alias("f1"), n.alias("support")))).alias("s")
-    ).select("s.*")
-    return per.drop("tp").unionByName(summary)
+    weighted averages, from one grouped count of (label, prediction)."""
+    rows = report_rows(confusion_counts(df, label, prediction))
+    return df.sparkSession.createDataFrame(rows, REPORT_SCHEMA)
 
 
 def regression_summary(df: DataFrame, label: str, prediction: str) -> DataFrame:

@@ -27,18 +27,23 @@ def _unpivot(one_row: DataFrame, items: list[tuple[str, list[Column]]],
 
 
 def column_null_report(plays: DataFrame) -> DataFrame:
-    """Nulls and NaN values of every column, counted in a single pass."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
+    """Nulls and NaN values of every column, counted in a single pass.
+
+    The aggregate and the unpivot are each one SQL expression list, so the
+    plan is built in a handful of calls however wide the table is.
+    """
+    aggs = ["count(1) AS _rows"]
     items = []
     for i, field in enumerate(plays.schema.fields):
+        name = "`" + field.name.replace("`", "``") + "`"
         is_double = isinstance(field.dataType, (DoubleType, FloatType))
-        c = F.col(f"`{field.name}`")
-        aggs.append(F.count_if(c.isNull()).alias(f"_n{i}"))
-        aggs.append((F.count_if(F.isnan(c)) if is_double else F.lit(0).cast("bigint"))
-                    .alias(f"_x{i}"))
-        items.append((field.name, [F.col("_rows"), F.col(f"_n{i}"), F.col(f"_x{i}")]))
-    wide = plays.agg(*aggs)
-    return _unpivot(wide, items, ["column_name", "row_count", "null_count", "nan_count"])
+        aggs.append(f"count_if({name} IS NULL) AS _n{i}")
+        aggs.append(f"count_if(isnan({name})) AS _x{i}" if is_double else f"CAST(0 AS BIGINT) AS _x{i}")
+        label = field.name.replace("\\", "\\\\").replace("'", "\\'")
+        items.append(f"'{label}', _rows, _n{i}, _x{i}")
+    wide = plays.selectExpr(*aggs)
+    stack = f"stack({len(items)}, {', '.join(items)}) AS (column_name, row_count, null_count, nan_count)"
+    return wide.selectExpr(stack)
 
 
 def duplicate_play_keys(plays: DataFrame) -> DataFrame:

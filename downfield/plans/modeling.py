@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import posixpath
 
@@ -22,7 +23,7 @@ from downfield.models import play_call as PC
 from downfield.models.metrics import accuracy, classification_report, regression_summary
 from downfield.operators import game_flow
 from downfield.operators.current import current_plays
-from downfield.session import run_dir
+from downfield.session import output_root, run_dir
 from downfield.sources import tables
 
 log = logging.getLogger("downfield")
@@ -81,39 +82,68 @@ def play_call_classification_report(spark: SparkSession, tables_dir: str) -> Dat
 
 # The play-call forest ---------------------------------------------------------
 
+# Models loaded or trained in this process, by the folder they are saved in.
+_LOADED: dict[str, PC.TrainedModel] = {}
+
+
+def input_fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of the files under ``path`` (names, sizes, modification
+    times): it changes whenever the input does. Metadata only."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    it = fs.listFiles(p, True)
+    entries = []
+    while it.hasNext():
+        st = it.next()
+        entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(entries)).encode()).hexdigest()[:16]
+
+
+def model_store(spark: SparkSession, tables_dir: str, params: PC.ForestParams) -> str:
+    """Where the play-call model trained on this exact play table is kept."""
+    fp = input_fingerprint(spark, tables.table_path(tables_dir, "plays"))
+    return posixpath.join(output_root(spark), "models", "play_call",
+                          f"{fp}-t{params.trees}-d{params.max_depth}-s{params.seed}")
+
+
 def train_play_call_model(spark: SparkSession, tables_dir: str, max_depth: int = 10,
                           out_dir: str | None = None) -> DataFrame:
     """Train and evaluate the run-versus-pass forest; save it with its
-    ordered feature list; return the hold-out classification report."""
-    trained, scored, sizes = PC.train_play_call(tables.plays(spark, tables_dir),
-                                                PC.ForestParams(max_depth=max_depth))
+    ordered feature list; return the hold-out classification report.
+
+    Without ``out_dir`` the model goes to the model store keyed by the play
+    table's fingerprint, where scoring jobs find it.
+    """
+    params = PC.ForestParams(max_depth=max_depth)
+    trained, scored, sizes = PC.train_play_call(tables.plays(spark, tables_dir), params)
     for row in sizes.collect():
         log.info("play-call %s side: %d rows before cleaning, %d after",
                  row["side"], row["rows"], row["complete_rows"])
-    target = out_dir or run_dir(spark, "play_call_model")
+    target = out_dir or model_store(spark, tables_dir, params)
     trained.save(spark, target)
+    _LOADED[target] = trained
     log.info("play-call model saved to %s", target)
     return PC.play_call_report(scored)
 
 
 def trained_play_call_model(spark: SparkSession, tables_dir: str, max_depth: int = 10,
                             model_dir: str | None = None) -> PC.TrainedModel:
-    """Load the saved model at ``model_dir`` if there is one, else train it."""
-    if model_dir and _exists(spark, posixpath.join(model_dir, "pipeline")):
-        return PC.TrainedModel.load(spark, model_dir)
-    trained, _, _ = PC.train_play_call(tables.plays(spark, tables_dir),
-                                       PC.ForestParams(max_depth=max_depth))
-    if model_dir:
+    """The saved model for this play table if there is one, else a newly
+    trained one (which is then saved for later scoring)."""
+    params = PC.ForestParams(max_depth=max_depth)
+    model_dir = model_dir or model_store(spark, tables_dir, params)
+    if model_dir in _LOADED:
+        return _LOADED[model_dir]
+    if PC.TrainedModel.is_saved(spark, model_dir):
+        trained = PC.TrainedModel.load(spark, model_dir)
+    else:
+        trained, _, _ = PC.train_play_call(tables.plays(spark, tables_dir), params)
         trained.save(spark, model_dir)
+    _LOADED[model_dir] = trained
     return trained
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def score_situations(spark: SparkSession, tables_dir: str, max_depth: int = 10,
                      model_dir: str | None = None) -> DataFrame:
     """Every scoring request with the likelier call and both probabilities."""
