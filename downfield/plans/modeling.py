@@ -156,13 +156,11 @@ def score_situations(spark: SparkSession, tables_dir: str, max_depth: int = 10,
 def _fit_multiclass(rows: DataFrame, label: str, seed: int = 42, max_depth: int = 10):
     rows = PC.prepared_rows(rows, seed)
     train = rows.filter(F.col("side") == "train")
-    manifest = PC.training_levels(train)
-    classes = PC.class_labels(train, label)
-    complete = FE.complete_numerics()
-    trained = PC.fit_classifier(train.filter(complete), label, manifest, classes,
-                                PC.forest(PC.ForestParams(max_depth=max_depth)))
+    trained, prior, weight = PC.fit_shrunk_classifier(
+        train, label, PC.forest(PC.ForestParams(max_depth=max_depth)), seed)
+    log.info("%s model: class shares %s, shrinkage weight %s", label, prior, weight)
     test = rows.filter(F.col("side") == "test")
-    return trained, test
+    return PC.blended(trained, test, list(KEY), prior, weight), trained.classes
 
 
 def predict_run_direction(spark: SparkSession, tables_dir: str, max_depth: int = 10) -> DataFrame:
@@ -170,9 +168,8 @@ def predict_run_direction(spark: SparkSession, tables_dir: str, max_depth: int =
     current = current_plays(tables.plays(spark, tables_dir))
     rows = current.filter((F.col("play_type") == "run") & F.col("run_location").isNotNull()) \
         .select(*KEY, "feed_ts", *MODEL_FEATURES, "run_location")
-    trained, test = _fit_multiclass(rows, "run_location", max_depth=max_depth)
-    out = PC.predict_classes(trained, test, list(KEY))
-    probs = [F.col(f"p_{c}") if c in trained.classes else F.lit(0.0).alias(f"p_{c}")
+    out, classes = _fit_multiclass(rows, "run_location", max_depth=max_depth)
+    probs = [F.col(f"p_{c}") if c in classes else F.lit(0.0).alias(f"p_{c}")
              for c in ("left", "middle", "right")]
     return out.select(*KEY, F.col("predicted").alias("predicted_location"), *probs)
 
@@ -184,9 +181,8 @@ def predict_pass_target(spark: SparkSession, tables_dir: str, max_depth: int = 1
                            & F.col("pass_location").isNotNull())
             .select(*KEY, "feed_ts", *MODEL_FEATURES,
                     F.concat_ws("_", "pass_length", "pass_location").alias("target")))
-    trained, test = _fit_multiclass(rows, "target", max_depth=max_depth)
-    out = PC.predict_classes(trained, test, list(KEY))
-    p_max = F.greatest(*[F.col(f"p_{c}") for c in trained.classes])
+    out, classes = _fit_multiclass(rows, "target", max_depth=max_depth)
+    p_max = F.greatest(*[F.col(f"p_{c}") for c in classes])
     return out.select(*KEY, F.col("predicted").alias("predicted_target"),
                       p_max.alias("probability"))
 
