@@ -11,7 +11,7 @@ from downfield.models import play_call as PC
 from downfield.operators import cleaning
 from downfield.operators.quality import situation_problems
 from downfield.plans import loading
-from downfield.session import output_root
+from downfield.session import dataset_dir
 from downfield.sources import current_table, tables
 from downfield.sources.csv_files import write_csv
 from downfield.streaming import jobs
@@ -31,7 +31,7 @@ def nightly_refresh(spark: SparkSession, tables_dir: str, root: str | None = Non
 
     Returns one row per step with the rows it produced and where they went.
     """
-    root = root or posixpath.join(output_root(spark), "nightly")
+    root = root or dataset_dir(spark, "nightly", tables_dir)
     steps: list[tuple[str, DataFrame, str]] = []
 
     plays_path = tables.table_path(tables_dir, "plays")

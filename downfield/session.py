@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -73,6 +74,14 @@ def output_root(spark: SparkSession) -> str:
     return path
 
 
+def dataset_dir(spark: SparkSession, name: str, source: str) -> str:
+    """A stable folder for persistent outputs of ``name`` built from the
+    tables at ``source``: reruns over the same tables find it again, and
+    different table folders never share it."""
+    digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    return os.path.join(output_root(spark), name, digest)
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never-before-used folder for one run of a job."""
     return os.path.join(output_root(spark), name, uuid.uuid4().hex)

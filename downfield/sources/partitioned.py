@@ -17,8 +17,14 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Write ``df`` into ``path``, replacing only the partitions it holds."""
-    (df.write.mode("overwrite")
+    """Write ``df`` into ``path``, replacing only the partitions it holds.
+
+    Rows are rebalanced on the partition columns first, so each partition is
+    written as few files by few tasks; adaptive execution splits a partition
+    that holds an outsized share of the rows instead of sending it to one
+    task.
+    """
+    (df.hint("rebalance", *partition_by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by)
      .parquet(path))
