@@ -6,7 +6,6 @@ import hashlib
 import logging
 import posixpath
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
@@ -15,15 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from downfield.functions import expressions as X
-from downfield.functions.columns import (
-    CATEGORICAL_FEATURES, KEY, MODEL_FEATURES, NUMERIC_FEATURES)
+from downfield.functions.columns import KEY, MODEL_FEATURES
 from downfield.models import clustering
 from downfield.models import features as FE
 from downfield.models import play_call as PC
-from downfield.models.metrics import accuracy, classification_report, regression_summary
+from downfield.models.metrics import accuracy, classification_report
 from downfield.operators import game_flow
 from downfield.operators.current import current_plays
-from downfield.session import output_root, run_dir
+from downfield.session import output_root
 from downfield.sources import tables
 
 log = logging.getLogger("downfield")

@@ -11,6 +11,7 @@ from downfield.models import play_call as PC
 from downfield.operators import cleaning
 from downfield.operators.quality import situation_problems
 from downfield.plans import loading
+from downfield.plans.modeling import trained_play_call_model
 from downfield.session import dataset_dir
 from downfield.sources import current_table, tables
 from downfield.sources.csv_files import write_csv
@@ -26,7 +27,8 @@ def nightly_refresh(spark: SparkSession, tables_dir: str, root: str | None = Non
     2. The side feeds are reloaded for every season they hold; only those
        season partitions are replaced.
     3. Decision plays are cleaned and written as CSV.
-    4. The play-call forest is retrained and saved.
+    4. The play-call forest is retrained and saved (only when the play files
+       changed since the model in the store was trained).
     5. Scoring requests that pass validation are scored with the new model.
 
     Returns one row per step with the rows it produced and where they went.
@@ -68,10 +70,9 @@ def nightly_refresh(spark: SparkSession, tables_dir: str, root: str | None = Non
     write_csv(cleaned, cleaned_path)
     steps.append(("clean_decisions", cleaned, cleaned_path))
 
-    model_dir = posixpath.join(root, "models", "play_call")
-    trained, _, _ = PC.train_play_call(tables.plays(spark, tables_dir),
-                                       PC.ForestParams(max_depth=max_depth))
-    trained.save(spark, model_dir)
+    # Retrain on new plays; the model store keys models by a fingerprint of
+    # the play files, so an unchanged feed reuses the model it already has.
+    trained = trained_play_call_model(spark, tables_dir, max_depth)
 
     situations = tables.situations(spark, tables_dir)
     problems = situation_problems(situations, tables.teams(spark, tables_dir))
