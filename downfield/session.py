@@ -44,22 +44,27 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+LOCAL_CHECKPOINT_CONF = "downfield.local.checkpoint.dir"
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, setting one only when unset.
+    """Return the shared checkpoint folder, choosing one only when unset.
 
     On a cluster ``spark.checkpoint.dir`` must name shared storage; it is read
     from the session. Only a local session without the setting gets a fresh
-    private folder, so tests and single-machine runs work unchanged.
+    private folder (remembered in the session under its own key, since the
+    Spark setting cannot change once the context runs), so tests and
+    single-machine runs work unchanged.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) \
+        or spark.sparkContext.getConf().get("spark.checkpoint.dir", None) \
+        or spark.conf.get(LOCAL_CHECKPOINT_CONF, None)
     if not path:
         if not _is_local(spark):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at shared storage")
         path = tempfile.mkdtemp(prefix="downfield-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", path)
+        spark.conf.set(LOCAL_CHECKPOINT_CONF, path)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path
