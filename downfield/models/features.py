@@ -2,8 +2,8 @@
 
 Categorical inputs become drop-first 0/1 indicators over the levels seen in
 training, in sorted (code-point) order; numerics lead the vector in model
-order. The ordered list of encoded names (the manifest) is the contract
-between training and scoring: a situation is always encoded with the
+order. The ordered list of encoded names (the manifest) links training
+and scoring: a situation is always encoded with the
 training levels, so an unseen or null value gives zeros for that input and
 a row's encoding never depends on the other rows of its batch.
 """
@@ -63,7 +63,7 @@ class Manifest:
 
 def collect_manifest(levels: DataFrame, numerics: list[str] = NUMERIC_FEATURES,
                      features: list[str] = CATEGORICAL_FEATURES) -> Manifest:
-    """Bring the (small) level table to the driver and drop each first level."""
+    """Bring the (small) level table to the Spark driver and drop each first level."""
     got = levels.collect()
     by_feature: dict[str, list[tuple[int, str]]] = {f: [] for f in features}
     for r in got:
