@@ -148,3 +148,14 @@ def test_restart_play_ingest_keeps_repeats(spark):
     folder = tables_dir("odd")
     out = streams.restart_play_ingest(spark, folder)
     assert _rows(out) == _rows(tables.plays(spark, folder), PLAY_VIEW)
+
+
+def test_validation_splits_requests(spark, scratch_dir):
+    folder = tables_dir("odd")
+    problems = quality.validate_situations(spark, folder, out_dir=scratch_dir)
+    rejected = {r[0] for r in problems.select("case_id").distinct().collect()}
+    accepted = {r[0] for r in spark.read.parquet(os.path.join(scratch_dir, "accepted"))
+                .select("case_id").collect()}
+    everything = {r[0] for r in tables.situations(spark, folder).select("case_id").collect()}
+    assert rejected and accepted
+    assert rejected.isdisjoint(accepted) and rejected | accepted == everything
