@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from downfield.llm import decontamination, exact_top_k, near_duplicates, source_mixing
-from downfield.llm.common import table
+from downfield.llm import (context_mixing, decontamination, exact_top_k, language_id,
+                           near_duplicates, personal_data, source_mixing, toxicity, warc)
+from downfield.llm.common import fold, table
 
 
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,3 +39,51 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that each document gives to a mix of sources weighted 1, 2, 3."""
     return source_mixing.mix(table(spark, tables_dir, "documents"),
                              label_weights(spark, tables_dir))
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """log10 probabilities of all documents; every fifth is held out."""
+    held_out = fold(F.col("doc_id"), 5) == 1
+    return (context_mixing.score_texts(table(spark, tables_dir, "documents"), ~held_out)
+            .select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known",
+                    "train_tokens", "base_score", "score", "bits_per_byte"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document; every fourth is held out from learning."""
+    docs = table(spark, tables_dir, "documents")
+    held_out = fold(F.col("doc_id"), 4) == 2
+    model = language_id.fit(docs.where(~held_out), language_id.vocabulary())
+    return (docs.select("doc_id", held_out.alias("held_out"),
+                        language_id.identify(F.col("text"), model).alias("found"))
+            .select("doc_id", "held_out", "found.lang_pred", "found.score"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; labels of every third are held out."""
+    docs = table(spark, tables_dir, "documents")
+    held_out = fold(F.col("doc_id"), 3) == 1
+    model = toxicity.fit(docs, table(spark, tables_dir, "labels").where(~held_out))
+    return (docs.select("doc_id", held_out.alias("held_out"),
+                        toxicity.toxicity(F.col("text"), model).alias("found"))
+            .select("doc_id", "held_out", "found.score",
+                    (F.col("found.score") >= 0.7).cast("int").alias("predicted"),
+                    "found.sentences"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document; counts and digest cover the fixed
+    patterns, ``spans`` also what the learnt contexts add."""
+    found = personal_data.find_spans(table(spark, tables_dir, "documents"))
+    counts = [F.size(F.filter("base", lambda s: s["kind"] == k)).cast("long").alias(f"n_{k}")
+              for k in personal_data.KINDS]
+    base = personal_data.span_text(F.col("base")).cast("binary")
+    return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"),
+                        personal_data.span_text(F.col("spans")).alias("spans"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive all pages and read the archives back."""
+    files = warc.write_archives(table(spark, tables_dir, "pages"))
+    return (warc.with_originals(warc.read_archives(files, payloads=False))
+            .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"))
