@@ -37,6 +37,20 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Dat
     Null and empty texts have no words and hits; items without an id do not
     count. Repeated rows are reported once each.
     """
+    return _checked(docs, benchmark, window).drop("text_key")
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+    """``docs`` without the documents that repeat a benchmark passage."""
+    found = stored(_checked(docs, benchmark, window).where("contaminated")
+                   .select("text_key").distinct(), "contaminated-texts")
+    keyed = docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("text_key"))
+    return join_checked(keyed, found, "text_key", "left_anti", found.count(),
+                        BROADCAST_ROWS).select("doc.*")
+
+
+def _checked(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
+    """As :func:`contaminated`, with the hash of the text (``text_key``)."""
     windows = stored(_windows(benchmark, window), "benchmark-windows")
     n_windows = windows.count()
     tokens = windows.select(F.explode("tokens").alias("token")).distinct()
@@ -78,11 +92,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Dat
     hit = F.array_distinct(F.flatten(F.transform(
         "hits", lambda c: F.sequence(c["start"], c["start"] + c["n"] - 1))))
     items = F.array_sort(F.array_distinct(F.flatten(F.transform("hits", lambda c: c["items"]))))
-    return (rows.select("doc_id", F.size("words").cast("long").alias("n_words"),
+    return (rows.select("doc_id", "text_key", F.size("words").cast("long").alias("n_words"),
                         whole.alias("hits"))
-            .select("doc_id", "n_words", F.size(hit).cast("long").alias("n_hit"),
+            .select("doc_id", "text_key", "n_words", F.size(hit).cast("long").alias("n_hit"),
                     items.alias("items"))
-            .select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+            .select("doc_id", "text_key", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                     F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
                     (F.col("n_hit") > 0).alias("contaminated")))
 

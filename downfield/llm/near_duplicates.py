@@ -49,10 +49,38 @@ def near_duplicates(docs: DataFrame, similarity_percent: int = 75, words: int =
     doc_id (their component_id is null and they are kept). Rows that repeat a
     doc_id are separate documents.
     """
+    return _grouped(docs, similarity_percent, words).drop("text_key")
+
+
+def drop_near_duplicates(docs: DataFrame, similarity_percent: int = 75,
+                         words: int = 5) -> DataFrame:
+    """``docs`` with one row left of every group of near-duplicates: that with
+    the smallest doc_id. Rows without words or without a doc_id stay."""
+    grouped = stored(_grouped(docs, similarity_percent, words)
+                     .where("n_shingles > 0 and doc_id is not null"), "document-groups")
+    row = F.struct("doc_id", "text_key")
+    firsts = grouped.groupBy("component_id").agg(F.min(row).alias("first"))
+    keys = (grouped.groupBy("component_id", "doc_id", "text_key").agg(F.count("*").alias("copies"))
+            .join(firsts, on="component_id").withColumn("is_first", row == F.col("first")))
+    extra = stored(keys.where(~F.col("is_first") | (F.col("copies") > 1))
+                   .select(row.alias("key"), "is_first"), "extra-documents")
+    keyed = docs.select(F.struct("*").alias("doc"),
+                        F.struct("doc_id", F.xxhash64("text").alias("text_key")).alias("key"))
+    n = extra.count()
+    kept = join_checked(keyed, extra.select("key"), "key", "left_anti", n, BROADCAST_ROWS)
+    repeated = extra.where("is_first").select("key")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(join_checked(keyed, repeated, "key", "left_semi", n, BROADCAST_ROWS)
+                                .dropDuplicates(["key"]))
+    return kept.select("doc.*")
+
+
+def _grouped(docs: DataFrame, similarity_percent: int, words: int) -> DataFrame:
+    """As :func:`near_duplicates`, with the hash of the text (``text_key``)."""
     sets = stored(
-        docs.select("doc_id", "text").mapInPandas(
+        docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInPandas(
             lambda batches: _sketches(batches, words),
-            "doc_id long, n_shingles long, class long, sketch binary"), "sketches")
+            "doc_id long, text_key long, n_shingles long, class long, sketch binary"), "sketches")
     linked = sets.where("class is not null and doc_id is not null")
     classes = stored(
         linked.groupBy("class").agg(F.min("doc_id").alias("first_doc"),
@@ -68,7 +96,7 @@ def near_duplicates(docs: DataFrame, similarity_percent: int = 75, words: int =
     of_class = roots.join(labels, on="root").select("class", "component_id")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return (sets.drop("sketch").join(of_class, on="class", how="left")
-            .select("doc_id", "n_shingles", component.alias("component_id"))
+            .select("doc_id", "text_key", "n_shingles", component.alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
@@ -95,6 +123,7 @@ def _sketches(batches: Iterable[pd.DataFrame], words: int) -> Iterator[pd.DataFr
             classes.iloc[full] = keys
             packed[full] = [row.tobytes() for row in sketches]
             yield pd.DataFrame({"doc_id": ids.iloc[rows].astype("Int64").to_numpy(),
+                                "text_key": batch["text_key"].iloc[rows].to_numpy(),
                                 "n_shingles": sizes, "class": classes, "sketch": packed})
 
 

@@ -81,6 +81,32 @@ def mix(docs: DataFrame, quality: DataFrame | None = None, seed: int = 7,
         .select("doc_id", "size", "source_size", "target", "taken")
 
 
+def mixture(docs: DataFrame, quality: DataFrame | None = None, seed: int = 7,
+            weights: tuple[float, ...] = (1, 2, 3), most: float = 3.0) -> DataFrame:
+    """The mixed corpus itself: a row of ``docs`` for every time a document is
+    taken, with ``mix_epoch`` (from 1) and ``mix_words``.
+
+    A document that gives only its first words has these as its text, joined
+    by blanks. Documents that give nothing are left out. Repeated rows share
+    evenly what they give.
+    """
+    shares = (mixed_rows(docs, quality, seed, weights, most)
+              .groupBy(F.struct("doc_id", "text_key").alias("key"))
+              .agg(F.first("size").alias("size"),
+                   F.floor(F.sum("taken") / F.count("*")).alias("taken")).where("taken > 0"))
+    rows = docs.select(F.struct("*").alias("doc"),
+                       F.struct("doc_id", F.xxhash64("text").alias("text_key")).alias("key"))
+    taken = rows.join(shares, on="key").select("doc", "size", "taken", F.explode(F.sequence(
+        F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))).alias("mix_epoch"))
+    words = F.least("size", F.col("taken") - (F.col("mix_epoch") - 1) * F.col("size"))
+    first_words = F.array_join(F.slice(F.regexp_extract_all(
+        "doc.text", F.lit(WORD), F.lit(0)), F.lit(1), words.cast("int")), " ")
+    text = F.when(words < F.col("size"), first_words).otherwise(F.col("doc.text"))
+    own = [c for c in docs.columns if c.lower() not in ("mix_epoch", "mix_words")]
+    return taken.select(*[text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in own],
+                        "mix_epoch", words.alias("mix_words"))
+
+
 def mixed_rows(docs: DataFrame, quality: DataFrame | None, seed: int,
                weights: tuple[float, ...], most: float) -> DataFrame:
     """As :func:`mix`, with the source and the text's hash (``text_key``)."""
