@@ -25,7 +25,7 @@ from downfield.llm.shingles import mix, shingle_sets, text_slices
 
 TOKENS = 32             # minwise tokens in a sketch
 TREES = 8
-NODE_CLASSES = 1000     # a node up to this size is compared exhaustively
+NODE_CLASSES = 2500     # a node up to this size is compared exhaustively
 NODE_SHINGLES = 8_000_000
 FEW = 16                # so few classes are always compared
 LEVELS = 24
