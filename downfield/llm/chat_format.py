@@ -48,7 +48,8 @@ def training_examples(conversations: DataFrame) -> DataFrame:
     holds its conversation's history, so a conversation must fit in a task.
     """
     turns = F.array_sort(F.collect_list(F.struct(
-        F.coalesce("turn", F.lit(-1 << 63)).alias("turn"), F.coalesce("role", F.lit("")).alias("role"),
+        F.coalesce("turn", F.lit(-1 << 63)).alias("turn"),
+        F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"))))
     whole = conversations.select("conv_id", F.col("turn").cast("long"), "role", "text") \
         .groupBy("conv_id").agg(turns.alias("turns"))
