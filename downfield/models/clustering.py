@@ -43,7 +43,7 @@ def _means(assigned: DataFrame, inputs: list[str], k: int) -> dict[int, list[flo
 
 
 def kmeans_fixed_point(rows: DataFrame, key: list[str], inputs: list[str], k: int = 8,
-                       seed: int = 42, max_steps: int = 500) -> DataFrame:
+                       seed: int = 42) -> DataFrame:
     """(key..., cluster) with cluster in 0..k-1, no cluster empty."""
     spark = rows.sparkSession
     checkpoint_dir(spark)
@@ -55,7 +55,7 @@ def kmeans_fixed_point(rows: DataFrame, key: list[str], inputs: list[str], k: in
     model = KMeans(k=k, seed=seed, featuresCol="_v", maxIter=50).fit(vec)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
 
-    for _ in range(max_steps):
+    while True:
         assigned = data.withColumn("cluster", nearest(inputs, centres))
         means = _means(assigned, inputs, k)
         empty = [i for i in range(k) if i not in means]
@@ -74,4 +74,3 @@ def kmeans_fixed_point(rows: DataFrame, key: list[str], inputs: list[str], k: in
         if moved == 0:
             return assigned.select(*key, F.col("cluster").cast("int").alias("cluster"))
         centres = new_centres
-    raise RuntimeError(f"k-means did not reach a fixed point in {max_steps} steps")

@@ -19,10 +19,6 @@ from pyspark.sql import functions as F
 from downfield.functions import expressions as X
 from downfield.functions.columns import CATEGORICAL_FEATURES, NUMERIC_FEATURES, VERSION_KEY
 
-# Levels beyond this many per input mean the input is not categorical data;
-# encoding stops rather than building a huge, silently truncated vector.
-MAX_LEVELS = 10_000
-
 
 def category_levels(rows: DataFrame, features: list[str] = CATEGORICAL_FEATURES) -> DataFrame:
     """(feature, level, position): sorted distinct non-null levels.
@@ -76,8 +72,6 @@ def _manifest(levels: dict[str, list[str]], numerics: list[str],
               features: list[str]) -> Manifest:
     indicators = []
     for f in features:
-        if len(levels[f]) > MAX_LEVELS:
-            raise ValueError(f"{f} has {len(levels[f])} levels; more than {MAX_LEVELS}")
         indicators.extend((f, level) for level in levels[f][1:])
     return Manifest(tuple(numerics), tuple(indicators))
 

@@ -91,8 +91,8 @@ def with_next_score_points(current: DataFrame) -> DataFrame:
 
     Scores are a step function over the plays of a half. A row whose totals
     differ from the previous row's starts a new step; the next score for any
-    row is the first such step start after it, found with one forward
-    window in the same sort as the backward one.
+    row is the first such step start after it: the last one before it when
+    the half is read backwards, so each row is visited once.
     """
     rows = current.filter(F.col("posteam").isNotNull() & F.col("posteam_score").isNotNull()
                           & F.col("defteam_score").isNotNull())
@@ -108,8 +108,9 @@ def with_next_score_points(current: DataFrame) -> DataFrame:
     changed = prev_home.isNull() | (prev_home != F.col("_home")) | (prev_away != F.col("_away"))
     rows = rows.withColumn("_step", F.when(changed, F.struct(F.col("_home").alias("h"),
                                                               F.col("_away").alias("a"))))
-    ahead = w.rowsBetween(1, Window.unboundedFollowing)
-    nxt = F.first("_step", ignorenulls=True).over(ahead)
+    backwards = (Window.partitionBy("game_id", "game_half").orderBy(F.desc("play_id"))
+                 .rowsBetween(Window.unboundedPreceding, -1))
+    nxt = F.last("_step", ignorenulls=True).over(backwards)
     rows = rows.withColumn("_next", nxt)
     d_home = F.col("_next.h") - F.col("_home")
     d_away = F.col("_next.a") - F.col("_away")

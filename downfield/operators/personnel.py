@@ -109,16 +109,15 @@ def player_play_counts(participation: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("games"))
 
 
-def approx_distinct_players(participation: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of distinct offensive player ids per team.
+def approx_distinct_players(participation: DataFrame, log2_registers: int = 16) -> DataFrame:
+    """HyperLogLog estimate of distinct offensive player ids per team.
 
     Sketches merge map-side, so a team with a large share of the plays never
-    sends its raw ids through one task. A relative standard deviation of
-    0.5% (65,536 registers, about 48 KB per team and task) keeps the estimate
-    within 5% at any count: small counts fall in the linear-counting range,
-    where collisions among that many registers are rare.
+    sends its raw ids through one task. With 65,536 registers the standard
+    error is about 0.4%.
     """
     ids = participation.select("possession_team",
                                F.explode(player_ids("offense_players")).alias("player_id"))
     return ids.groupBy("possession_team").agg(
-        F.approx_count_distinct("player_id", rsd=rsd).cast("double").alias("approx_players"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("player_id", log2_registers))
+        .cast("double").alias("approx_players"))

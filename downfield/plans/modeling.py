@@ -10,7 +10,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvalu
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from downfield.functions import expressions as X
@@ -21,7 +21,7 @@ from downfield.models import play_call as PC
 from downfield.models.metrics import accuracy, classification_report
 from downfield.operators import game_flow
 from downfield.operators.current import current_plays
-from downfield.session import output_root
+from downfield.session import checkpoint_dir, output_root
 from downfield.sources import tables
 
 log = logging.getLogger("downfield")
@@ -157,7 +157,7 @@ def _fit_multiclass(rows: DataFrame, label: str, seed: int = 42, max_depth: int
     trained, prior, weight = PC.fit_shrunk_classifier(
         train, label, PC.forest(PC.ForestParams(max_depth=max_depth)), seed)
     log.info("%s model: class shares %s, shrinkage weight %s", label, prior, weight)
-    test = rows.filter(F.col("side") == "test")
+    test = rows.filter((F.col("side") == "test") & FE.complete_numerics())
     return PC.blended(trained, test, list(KEY), prior, weight), trained.classes
 
 
@@ -225,6 +225,25 @@ def success_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select(*KEY, vector_to_array("probability")[1].alias("p_success"))
 
 
+def game_folds(rows: DataFrame, folds: int, seed: int) -> DataFrame:
+    """``game_id`` and ``_fold``: games in a seeded random order take the folds
+    in turn, so no fold is empty while there are at least as many games.
+
+    Games are numbered inside hash buckets, and each bucket goes on where the
+    ones before it stopped.
+    """
+    draw = F.xxhash64(F.lit(seed), F.col("game_id"))
+    games = rows.select("game_id").distinct().withColumns(
+        {"_draw": draw, "_bucket": F.pmod(draw, F.lit(1024))})
+    place = F.row_number().over(Window.partitionBy("_bucket").orderBy("_draw", "game_id"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = games.groupBy("_bucket").agg(F.count("*").alias("_n")).select(
+        "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_shift"))
+    return (games.withColumn("_place", place).join(shifts, on="_bucket")
+            .select("game_id", F.pmod(F.col("_place") + F.col("_shift"), F.lit(folds))
+                    .cast("int").alias("_fold")))
+
+
 def select_model_by_game_folds(spark: SparkSession, tables_dir: str, folds: int = 3,
                                seed: int = 42) -> DataFrame:
     """Cross-validate candidates with folds formed by game.
@@ -235,8 +254,8 @@ def select_model_by_game_folds(spark: SparkSession, tables_dir: str, folds: int
     with the mean fold metric and whether it was chosen.
     """
     rows = _outcome_rows(spark, tables_dir)
-    fold = (F.pmod(F.xxhash64(F.lit(seed), F.col("game_id")), F.lit(folds))).cast("int")
-    rows = rows.withColumn("_fold", fold).withColumn(
+    checkpoint_dir(spark)
+    rows = rows.join(game_folds(rows, folds, seed), on="game_id").withColumn(
         "_label", (F.col("play_type") == "run").cast("double")).withColumn(
         "_y", F.col("yards_gained").cast("double"))
     manifest = PC.training_levels(rows)
@@ -271,7 +290,6 @@ def select_model_by_game_folds(spark: SparkSession, tables_dir: str, folds: int
 
     table = spark.createDataFrame(results, "task string, model string, params string, "
                                            "metric double, metric_name string")
-    from pyspark.sql import Window
     best = F.when(F.col("metric_name") == "rmse", F.col("metric")).otherwise(-F.col("metric"))
     w = Window.partitionBy("task").orderBy(best, "model", "params")
     return table.withColumn("chosen", F.row_number().over(w) == 1)

@@ -37,14 +37,15 @@ def quarantine_invalid_plays(spark: SparkSession, tables_dir: str,
     One job writes both tables as partitions of a single dataset keyed by
     ``status`` (``clean`` or ``quarantine``), so the plays are de-duplicated
     and checked once; quarantined rows carry the names of the rules they
-    break. Returns one row per failing play and rule, read from the
+    break. A run replaces both tables, also with nothing. Returns one row per failing play and rule, read from the
     quarantine table just written.
     """
     target = out_dir or run_dir(spark, "quarantine_invalid_plays")
     validated = quality.with_broken_rules(current_plays(tables.plays(spark, tables_dir)))
     status = F.when(F.size("broken_rules") == 0, F.lit("clean")).otherwise(F.lit("quarantine"))
     (validated.withColumn("status", status)
-     .write.mode("overwrite").partitionBy("status").parquet(target))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("status").parquet(target))
     failed = spark.read.parquet(posixpath.join(target, "status=quarantine")) \
         if _has_partition(spark, target, "status=quarantine") else validated.limit(0)
     return quality.rule_failures(failed).select(*KEY, "rule")
