@@ -26,7 +26,7 @@ BEGIN = "▁"            # the vocabulary's mark for the begin of a word
 LONGEST_RUN = 24            # longer runs of letters are read in parts of this length
 UNSEEN = 1e-8               # probability of a letter that no piece covers
 UNKNOWN = "und"
-DOCUMENTS_PER_LANGUAGE = 1000
+DOCUMENTS_PER_LANGUAGE = 300
 ROUNDS = 3
 CACHED_WORDS = 500_000
 
@@ -74,9 +74,10 @@ def fit(docs: DataFrame, pieces: list[str],
     start = 1.0 / max(1, len(pieces))
     model = PieceModel(languages, dict.fromkeys(pieces, (start,) * len(languages)),
                        max(map(len, pieces), default=1))
+    tasks = docs.sparkSession.sparkContext.defaultParallelism
     for _ in range(ROUNDS if languages else 0):
-        expected = (counts.mapInPandas(lambda batches, m=model: _expected(batches, m),
-                                       "piece string, language int, n double")
+        expected = (counts.repartition(tasks).mapInPandas(lambda batches, m=model: _expected(batches, m),
+                                                          "piece string, language int, n double")
                     .groupBy("piece", "language").agg(F.sum("n").alias("n")).toPandas())
         table = np.full((len(pieces), len(languages)), 0.01)
         place = {p: i for i, p in enumerate(pieces)}
