@@ -51,8 +51,9 @@ def test_matches_brute_force_on_tables(spark):
         assert result(duplicate_documents(spark, tables_dir(name))) == brute_force(rows)
 
 
-def test_large_group_of_edited_copies(spark):
+def test_large_group_of_edited_copies(spark, monkeypatch):
     """A node larger than the limit branches and still ends up connected."""
+    monkeypatch.setattr("downfield.llm.near_duplicates.NODE_CLASSES", 500)
     rng = random.Random(1)
     base = [f"w{i}" for i in range(150)]
     rows = []
