@@ -13,6 +13,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from downfield.llm.common import stored, unit_hash
+from downfield.llm.shingles import mix, text_slices
 
 LETTERS = re.compile(r"[^\W\d_]+")
 BEGIN = "▁"            # the vocabulary's mark for the begin of a word
@@ -93,9 +95,11 @@ def identify(text: Column, model: PieceModel) -> Column:
     without languages give ``und`` with score 0."""
     @F.pandas_udf("lang_pred string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        cache = _WordScores(model)
-        for texts in batches:
-            yield pd.DataFrame([cache.best(t) for t in texts], columns=["lang_pred", "score"])
+        scores = _WordScores(model)
+        for batch in batches:
+            texts = [t or "" for t in batch]
+            found = [row for some in text_slices(texts) for row in scores.best(texts[some])]
+            yield pd.DataFrame(found, columns=["lang_pred", "score"])
 
     return predict(text)
 
@@ -133,39 +137,91 @@ def _expected(batches: Iterable[pd.DataFrame], model: PieceModel) -> Iterator[pd
     yield pd.DataFrame([(*key, n) for key, n in used.items()], columns=["piece", "language", "n"])
 
 
-class _WordScores(dict):
-    """Log probabilities of words in every language, computed on first use.
-    Maps a word to its row in ``table``."""
+class _WordScores:
+    """Log probabilities of words in every language. Words are scored many at
+    once and kept: ``places`` maps a word to its row in ``table``."""
 
     def __init__(self, model: PieceModel):
-        super().__init__()
         self.model = model
-        self.table = np.empty((1 << 16, len(model.languages)))
-
-    def __missing__(self, word: str) -> int:
-        pieces, longest = self.model.pieces, self.model.longest
-        forward = [(1.0,) * len(self.model.languages)]
-        for j in range(1, len(word) + 1):
-            total = None
-            for i in range(max(0, j - longest), j):
-                if p := pieces.get(word[i:j]):
-                    part = [a * b for a, b in zip(forward[i], p)]
-                    total = [a + b for a, b in zip(total, part)] if total else part
-            forward.append(total or [a * UNSEEN for a in forward[-1]])
-        row = len(self)
-        if row == len(self.table):
-            self.table = np.concatenate([self.table, np.empty_like(self.table)])
-        self.table[row] = np.log(forward[-1])
-        self[word] = row
-        return row
-
-    def best(self, text: str | None) -> tuple[str, float]:
-        found = words(text)
-        if not found or not self.model.languages:
-            return UNKNOWN, 0.0
-        if len(self) > CACHED_WORDS:
-            self.clear()
-        rows = list(map(self.__getitem__, found))
-        total = self.table[rows].sum(axis=0)
-        share = np.exp(total - total.max())
-        return self.model.languages[int(total.argmax())], float(1 / share.sum())
+        self.longest = max(map(len, model.pieces), default=0)
+        self.pieces = pd.Index(_item_hashes(_code_points(model.pieces), self.longest)
+                               if model.pieces else np.zeros(0, np.uint64))
+        self.probabilities = np.array(list(model.pieces.values())).reshape(
+            len(model.pieces), len(model.languages))
+        self.places: dict[str, int] = {}
+        self.table = np.empty((0, len(model.languages)))
+
+    def best(self, texts: list[str]) -> list[tuple[str, float]]:
+        """The likeliest language of each text and its share."""
+        found = [words(text) for text in texts]
+        flat = list(chain.from_iterable(found))
+        if not flat or not self.model.languages:
+            return [(UNKNOWN, 0.0)] * len(texts)
+        if len(self.places) > CACHED_WORDS:
+            self.places, self.table = {}, self.table[:0]
+        if new := list(set(flat).difference(self.places)):
+            self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
+            self.table = np.concatenate([self.table, self.log_probabilities(new)])
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        full = np.flatnonzero(lengths)
+        rows = np.fromiter(map(self.places.__getitem__, flat), np.int64, len(flat))
+        totals = np.add.reduceat(self.table[rows], (np.cumsum(lengths) - lengths)[full], axis=0)
+        shares = np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1)
+        results = [(UNKNOWN, 0.0)] * len(texts)
+        for at, language, share in zip(full.tolist(), totals.argmax(axis=1).tolist(),
+                                       shares.tolist()):
+            results[at] = (self.model.languages[language], 1 / share)
+        return results
+
+    def log_probabilities(self, new: list[str]) -> np.ndarray:
+        """A forward pass over all words side by side. Every character is a
+        node, and so is the blank after each word; a piece leads from its
+        first character to the node behind it."""
+        codes = _code_points(new)
+        lengths = np.fromiter(map(len, new), np.int64, len(new))
+        starts = np.cumsum(lengths + 1) - lengths - 1
+        offset = np.arange(len(codes)) - np.repeat(starts, lengths + 1)
+        left = np.repeat(lengths, lengths + 1) - offset
+        arcs = {}
+        nodes, hashes = np.arange(len(codes)), np.zeros(len(codes), np.uint64)
+        for size in range(1, self.longest + 1):
+            inside = left[nodes] >= size
+            nodes, hashes = nodes[inside], hashes[inside]
+            hashes = _extend(hashes, codes[nodes + size - 1])
+            piece = self.pieces.get_indexer(hashes)
+            hit = np.flatnonzero(piece >= 0)
+            hit = hit[np.argsort(offset[nodes[hit]], kind="stable")]
+            begins = np.searchsorted(offset[nodes[hit]], np.arange(LONGEST_RUN + 3))
+            arcs[size] = nodes[hit], piece[hit], begins
+        forward = np.zeros((len(codes), len(self.model.languages)))
+        forward[starts] = 1.0
+        for end in range(1, int(lengths.max()) + 1):
+            for size in range(1, min(end, self.longest) + 1):
+                nodes, piece, begins = arcs[size]
+                own = slice(begins[end - size], begins[end - size + 1])
+                forward[nodes[own] + size] += forward[nodes[own]] * self.probabilities[piece[own]]
+            reached = starts[lengths >= end] + end
+            bare = reached[~forward[reached].any(axis=1)]
+            forward[bare] = forward[bare - 1] * UNSEEN
+        return np.log(forward[starts + lengths])
+
+
+def _code_points(items: Iterable[str]) -> np.ndarray:
+    """Characters of all items as numbers, with a 0 after each item."""
+    return np.frombuffer("".join(i + "\0" for i in items).encode("utf-32-le"), np.uint32)
+
+
+def _extend(hashes: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """Hashes of strings that are one character longer."""
+    return mix(hashes + codes.astype(np.uint64) + np.uint64(1))
+
+
+def _item_hashes(codes: np.ndarray, longest: int) -> np.ndarray:
+    """Hash of each whole item in the result of :func:`_code_points`."""
+    ends = np.flatnonzero(codes == 0)
+    starts = np.append(0, ends[:-1] + 1)
+    hashes = np.zeros(len(ends), np.uint64)
+    for i in range(longest):
+        longer = np.flatnonzero(starts + i < ends)
+        hashes[longer] = _extend(hashes[longer], codes[starts[longer] + i])
+    return hashes

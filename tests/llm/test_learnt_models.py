@@ -1,5 +1,6 @@
 """Learnt models on held-out documents, and their results for odd rows."""
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from downfield.llm import context_mixing, language_id, toxicity
@@ -40,3 +41,19 @@ def test_text_scores_of_odd_rows(spark):
     assert sorted(r.n_tokens for r in rows) == [1, 1, 2, 2, 4, 20_001]
     assert all(r.score < 0 and r.base_score < 0 for r in rows)
     assert context_mixing.score_texts(df.limit(0), F.lit(True)).count() == 0
+
+
+def test_words_sum_over_all_segmentations():
+    pieces = {"▁a": (0.2, 0.1), "▁": (0.1, 0.3), "a": (0.3, 0.1), "ab": (0.05, 0.2), "b": (0.1, 0.4)}
+    model = language_id.PieceModel(["one", "two"], pieces, 2)
+
+    def total(word, language):
+        if not word:
+            return 1.0
+        return sum(pieces[word[:i]][language] * total(word[i:], language)
+                   for i in range(1, len(word) + 1) if word[:i] in pieces)
+
+    words = ["▁a", "▁abab", "▁b", "▁aab"]
+    found = np.exp(language_id._WordScores(model).log_probabilities([*words, "▁é"]))
+    assert np.allclose(found[:-1], [[total(w, 0), total(w, 1)] for w in words])
+    assert np.allclose(found[-1], np.array(pieces["▁"]) * language_id.UNSEEN)
