@@ -142,3 +142,27 @@ def team_week_trend(current: DataFrame) -> DataFrame:
     w = (Window.partitionBy("posteam").orderBy("game_date", "game_id")
          .rowsBetween(-2, Window.currentRow))
     return games.withColumn("rolling3_epa", F.avg("epa_per_play").over(w))
+
+
+def drive_outcome_rates(current: DataFrame, results: DataFrame) -> DataFrame:
+    """Per offence and season, the share of drives that end in a turnover,
+    touchdown, field goal or punt. A drive has at most one outcome, the first
+    of these that any of its plays shows; a turnover returned for a touchdown
+    is a turnover. ``results`` may repeat rows."""
+    lost = (F.col("interception") == 1) | (F.col("fumble_lost") == 1)
+    of_play = results.groupBy(*KEY).agg(
+        F.max(lost).alias("_lost"), F.max(F.col("field_goal_result") == "made").alias("_made"))
+    rows = (current.filter(F.col("drive").isNotNull() & F.col("posteam").isNotNull())
+            .select(*KEY, "drive", "posteam", "season", "touchdown", "play_type")
+            .join(of_play, on=KEY, how="left"))
+    outcome = (F.when(F.max("_lost"), "turnover")
+               .when(F.max(F.col("touchdown") == 1), "touchdown")
+               .when(F.max("_made"), "field_goal")
+               .when(F.max(F.col("play_type") == "punt"), "punt").otherwise("none"))
+    drives = rows.groupBy("game_id", "drive").agg(
+        F.min_by("posteam", "play_id").alias("posteam"),
+        F.min_by("season", "play_id").alias("season"), outcome.alias("outcome"))
+    return drives.groupBy("posteam", "season").agg(
+        F.count("*").alias("drives"),
+        *[F.avg((F.col("outcome") == o).cast("double")).alias(f"{o}_rate")
+          for o in ("touchdown", "field_goal", "punt", "turnover")])

@@ -70,3 +70,56 @@ def nextgen_rolling_form(nextgen: DataFrame) -> DataFrame:
     w = (Window.partitionBy("player_gsis_id", "season").orderBy("week")
          .rowsBetween(-2, Window.currentRow))
     return rows.withColumn("rolling3_yards", F.avg("yards").over(w))
+
+
+def link_player_ids(snap_counts: DataFrame, nextgen: DataFrame) -> DataFrame:
+    """Pairs of ids that mean the same player in the snap-count and tracking
+    feeds. Rows match on season, week, team and name (but for case and outer
+    blanks); ids that match several others are left out."""
+    def named(df: DataFrame, player_id: str, team: str, name: str) -> DataFrame:
+        return df.select("season", "week", F.col(team).alias("team"),
+                         F.lower(F.trim(name)).alias("name"), player_id).dropna().distinct()
+
+    matches = named(snap_counts, "pfr_player_id", "team", "player").join(
+        named(nextgen, "player_gsis_id", "team_abbr", "player_display_name"),
+        on=["season", "week", "team", "name"])
+    pairs = matches.groupBy("pfr_player_id", "player_gsis_id").agg(
+        F.count_distinct("season", "week").alias("weeks"))
+    partners = {f"_{c}": F.count("*").over(Window.partitionBy(c))
+                for c in ("pfr_player_id", "player_gsis_id")}
+    return (pairs.withColumns(partners).filter(" and ".join(f"{c} = 1" for c in partners))
+            .drop(*partners))
+
+
+def player_stats_to_date(current: DataFrame) -> DataFrame:
+    """Season totals of every player as they stood before each game: one row
+    per player and game with a part as passer, receiver or rusher. Totals per
+    game come first, so a window holds one player's games of one season."""
+    yards = F.coalesce("yards_gained", F.lit(0)).cast("bigint")
+
+    def part(play_type: str, player: str, role: str):
+        return F.when(F.col("play_type") == play_type, F.struct(
+            F.col(player).alias("player_id"), F.lit(role).alias("role")))
+
+    parts = F.array(part("pass", "passer_player_id", "pass"),
+                    part("pass", "receiver_player_id", "target"),
+                    part("run", "rusher_player_id", "rush"))
+    rows = (current.filter(F.col("play_type").isin("run", "pass"))
+            .select("game_id", "season", "game_date", yards.alias("yards"),
+                    F.explode(parts).alias("part"))
+            .filter("part.player_id is not null")
+            .select("game_id", "season", "game_date", "yards", "part.*"))
+    totals = {}
+    for role, count, total in (("pass", "pass_plays", "pass_yards"),
+                               ("rush", "rushes", "rush_yards"),
+                               ("target", "targets", "receiving_yards")):
+        own = F.col("role") == role
+        totals[count] = F.count_if(own)
+        totals[total] = F.sum(F.when(own, F.col("yards")).otherwise(0))
+    games = rows.groupBy("player_id", "game_id", "season", "game_date").agg(
+        F.lit(1).alias("games"), *[c.alias(name) for name, c in totals.items()])
+    earlier = (Window.partitionBy("player_id", "season").orderBy("game_date", "game_id")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    return games.select("player_id", "game_id", "season", *[
+        F.coalesce(F.sum(c).over(earlier), F.lit(0)).cast("bigint").alias(c)
+        for c in ("games", *totals)])

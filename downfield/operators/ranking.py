@@ -49,3 +49,57 @@ def recommend_calls(situations: DataFrame, ranked: DataFrame) -> DataFrame:
     calls = F.broadcast(ranked.select(*BUCKET, "rank", "call", "plays", "mean_yards"))
     return cases.join(calls, on=BUCKET, how="inner").select(
         "case_id", "rank", "call", "plays", "mean_yards")
+
+
+def expected_yards_by_call(current: DataFrame) -> DataFrame:
+    """Mean and expected yards of every call per bucket, and expected EPA.
+
+    Expected values are drawn from a call's own mean toward the bucket's, the
+    more so the fewer plays the call has (empirical Bayes), so that one long
+    gain does not put a rare call first. Ranks start at 1 in each bucket. One
+    partial aggregate leads to (bucket, call) rows; all else works on those.
+    """
+    epa = X.finite("epa")
+    rows = current.select("down", X.distance_bucket().alias("distance_bucket"),
+                          X.field_zone().alias("field_zone"), X.play_call().alias("call"),
+                          F.col("yards_gained").cast("double").alias("yards"), epa.alias("epa"),
+                          "ydstogo", "yardline_100")
+    stats = (rows.dropna(subset=["call", "down", "ydstogo", "yardline_100", "yards"])
+             .groupBy(*BUCKET, "call")
+             .agg(F.count("yards").alias("plays"), F.avg("yards").alias("mean_yards"),
+                  F.var_pop("yards").alias("_var_yards"), F.count("epa").alias("_epa_plays"),
+                  F.avg("epa").alias("_mean_epa"), F.var_pop("epa").alias("_var_epa")))
+    valued = _with_shrunken_mean(stats, "expected_yards", "plays", "mean_yards", "_var_yards")
+    valued = _with_shrunken_mean(valued, "expected_epa", "_epa_plays", "_mean_epa", "_var_epa")
+
+    def rank(value: str):
+        order = Window.partitionBy(*BUCKET).orderBy(F.desc_nulls_last(value), "call")
+        return F.when(F.col(value).isNotNull(), F.row_number().over(order))
+
+    return valued.select(*BUCKET, "call", "plays", "mean_yards", "expected_yards",
+                         rank("expected_yards").alias("yards_rank"), "expected_epa",
+                         rank("expected_epa").alias("epa_rank"))
+
+
+def _with_shrunken_mean(stats: DataFrame, out: str, plays: str, mean: str,
+                        variance: str) -> DataFrame:
+    """Add ``out``: each call's mean drawn toward its bucket's. The spread
+    between calls is what their means vary beyond the noise within calls."""
+    n, m = F.col(plays), F.col(mean)
+    bucket = Window.partitionBy(*BUCKET)
+    sums = stats.withColumns({
+        "_n": F.sum(n).over(bucket), "_calls": F.count(m).over(bucket),
+        "_squares": F.sum(n * n).over(bucket),
+        "_within": F.sum(n * F.col(variance)).over(bucket),
+        "_centre": F.try_divide(F.sum(n * m).over(bucket), F.sum(n).over(bucket))})
+    apart = F.sum(n * F.pow(m - F.col("_centre"), F.lit(2))).over(bucket)
+    others = F.col("_calls") - 1
+    noise = F.try_divide(F.col("_within"), F.col("_n") - F.col("_calls"))
+    spread = F.try_divide(apart - noise * others,
+                          F.col("_n") - F.try_divide(F.col("_squares"), F.col("_n")))
+    share = F.try_divide(n * F.col("_spread"), n * F.col("_spread") + F.col("_noise"))
+    drawn = F.col("_centre") + (m - F.col("_centre")) * share
+    return (sums.withColumns({"_noise": noise, "_spread": spread})
+            .withColumn(out, F.when(n > 0, F.when((others > 0) & (F.col("_spread") > 0), drawn)
+                                    .otherwise(F.col("_centre"))))
+            .drop("_n", "_calls", "_squares", "_within", "_centre", "_noise", "_spread"))

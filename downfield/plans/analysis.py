@@ -103,6 +103,11 @@ def recommend_calls(spark: SparkSession, tables_dir: str, k: int = 3,
     return ranking.recommend_calls(tables.situations(spark, tables_dir), ranked)
 
 
+def expected_yards_by_call(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yards and EPA to expect of every call in a situation, fair to rare calls."""
+    return ranking.expected_yards_by_call(_current(spark, tables_dir))
+
+
 # Game flow ----------------------------------------------------------------
 
 def running_drive_context(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,6 +138,12 @@ def team_week_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return game_flow.team_week_trend(_current(spark, tables_dir))
 
 
+def drive_outcome_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each offence's drives end in a score, a punt or a turnover."""
+    return game_flow.drive_outcome_rates(_current(spark, tables_dir),
+                                         tables.play_results(spark, tables_dir))
+
+
 # Personnel ----------------------------------------------------------------
 
 def plays_with_personnel(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -192,6 +203,17 @@ def nextgen_rolling_form(spark: SparkSession, tables_dir: str) -> DataFrame:
     return players.nextgen_rolling_form(tables.nextgen_stats(spark, tables_dir))
 
 
+def link_player_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which snap-count player is which player of the play and tracking feeds."""
+    return players.link_player_ids(tables.snap_counts(spark, tables_dir),
+                                   tables.nextgen_stats(spark, tables_dir))
+
+
+def player_stats_to_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each player's season totals before every game, for use as model inputs."""
+    return players.player_stats_to_date(_current(spark, tables_dir))
+
+
 # Approximate and sampled --------------------------------------------------
 
 def approx_yards_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ["plays", "participation", "snap_counts", "nextgen_stats",
+TABLES = ["plays", "participation", "play_results", "snap_counts", "nextgen_stats",
           "situations", "pbp_csv_lines", "teams"]
 
 
@@ -32,6 +32,10 @@ def participation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "participation")
 
 
+def play_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "play_results")
+
+
 def snap_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "snap_counts")
 

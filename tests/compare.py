@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["plays", "participation", "snap_counts", "nextgen_stats", "situations",
+TABLES = ["plays", "participation", "play_results", "snap_counts", "nextgen_stats", "situations",
           "pbp_csv_lines", "teams"]
 
 
