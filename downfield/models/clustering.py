@@ -1,12 +1,14 @@
 """k-means clustering of situations, refined to an exact fixed point.
 
-MLlib's k-means (k-means|| initialisation) gives the starting centres. Its
-stopping rule is a tolerance on centre movement, so a few rows can still sit
-nearer another centre. Lloyd steps are then run until the assignment is
-stable: every row is nearest (first on ties) to the mean of its own
-cluster. Each step is one pass that assigns rows against k centres held as
-literals in the plan (k times the number of inputs numbers, never data
-sized), plus one grouped mean of k rows.
+Many plays share a situation, so the work is done on distinct points weighted
+by their number of plays: there are only so many of them, however many plays
+there are. MLlib's k-means (k-means|| initialisation) gives the starting
+centres. Its stopping rule is a tolerance on centre movement, so a few rows can
+still sit nearer another centre. Lloyd steps are then run until the assignment
+is stable: every row is nearest (first on ties) to the mean of its own
+cluster. Each step assigns the points against k centres held as literals in
+the plan (k times the number of inputs numbers, never data sized), plus one
+grouped mean of k rows.
 """
 
 from __future__ import annotations
@@ -37,40 +39,40 @@ def nearest(inputs: list[str], centres: list[list[float]]) -> Column:
     return expr
 
 
-def _means(assigned: DataFrame, inputs: list[str], k: int) -> dict[int, list[float]]:
-    rows = assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in inputs]).collect()
+def _means(assigned: DataFrame, inputs: list[str]) -> dict[int, list[float]]:
+    means = [(F.sum(F.col(c) * F.col("_plays")) / F.sum("_plays")).alias(c) for c in inputs]
+    rows = assigned.groupBy("cluster").agg(*means).collect()
     return {r["cluster"]: [r[c] for c in inputs] for r in rows}
 
 
 def kmeans_fixed_point(rows: DataFrame, key: list[str], inputs: list[str], k: int = 8,
                        seed: int = 42) -> DataFrame:
     """(key..., cluster) with cluster in 0..k-1, no cluster empty."""
-    spark = rows.sparkSession
-    checkpoint_dir(spark)
-    data = rows.select(*key, *inputs).checkpoint()
-    n = data.count()
+    checkpoint_dir(rows.sparkSession)
+    points = rows.groupBy(*inputs).agg(F.count(F.lit(1)).alias("_plays")).checkpoint()
+    n = points.count()
     if n < k:
-        raise ValueError(f"cannot form {k} non-empty clusters from {n} rows")
-    vec = VectorAssembler(inputCols=inputs, outputCol="_v").transform(data)
-    model = KMeans(k=k, seed=seed, featuresCol="_v", maxIter=50).fit(vec)
+        raise ValueError(f"cannot form {k} non-empty clusters from {n} different rows")
+    vec = VectorAssembler(inputCols=inputs, outputCol="_v").transform(points)
+    model = KMeans(k=k, seed=seed, featuresCol="_v", weightCol="_plays", maxIter=50).fit(vec)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
+    # Fewer starting centres than asked for: the missing ones are placed below.
+    centres += [centres[0]] * (k - len(centres))
 
     while True:
-        assigned = data.withColumn("cluster", nearest(inputs, centres))
-        means = _means(assigned, inputs, k)
+        assigned = points.withColumn("cluster", nearest(inputs, centres))
+        means = _means(assigned, inputs)
         empty = [i for i in range(k) if i not in means]
         if empty:
-            # Re-seed an empty cluster with the row farthest from its centre.
+            # Re-seed an empty cluster with the point farthest from its centre.
             far = assigned.withColumn(
                 "_d", F.greatest(*[F.when(F.col("cluster") == i, _distance(inputs, c))
-                                   for i, c in enumerate(centres)]))
-            taken = far.orderBy(F.col("_d").desc(), *key).limit(len(empty)).collect()
+                                   for i, c in enumerate(centres)], F.lit(0.0)))
+            taken = far.orderBy(F.col("_d").desc(), *inputs).limit(len(empty)).collect()
             for i, r in zip(empty, taken):
                 means[i] = [float(r[c]) for c in inputs]
-            centres = [means[i] for i in range(k)]
-            continue
         new_centres = [means[i] for i in range(k)]
-        moved = assigned.filter(F.col("cluster") != nearest(inputs, new_centres)).limit(1).count()
-        if moved == 0:
-            return assigned.select(*key, F.col("cluster").cast("int").alias("cluster"))
+        if not empty and assigned.filter(
+                F.col("cluster") != nearest(inputs, new_centres)).isEmpty():
+            return rows.select(*key, nearest(inputs, centres).cast("int").alias("cluster"))
         centres = new_centres

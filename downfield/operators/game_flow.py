@@ -135,13 +135,32 @@ def empirical_expected_points(current: DataFrame) -> DataFrame:
 
 
 def team_week_trend(current: DataFrame) -> DataFrame:
+    """EPA per play of every team and game, and its mean over that game and
+    the team's two before.
+
+    A team's games are numbered within each year, and each year goes on where
+    the one before it stopped. A game then counts towards its own number and
+    the next two, so no task needs all games of a team.
+    """
     rows = current.filter(_rp() & F.col("posteam").isNotNull() & X.finite("epa").isNotNull())
     games = rows.groupBy("posteam", "game_id").agg(
         F.min("game_date").alias("game_date"), F.count(F.lit(1)).alias("plays"),
-        F.avg("epa").alias("epa_per_play"))
-    w = (Window.partitionBy("posteam").orderBy("game_date", "game_id")
-         .rowsBetween(-2, Window.currentRow))
-    return games.withColumn("rolling3_epa", F.avg("epa_per_play").over(w))
+        F.avg("epa").alias("epa_per_play")
+    ).withColumn("_year", F.substring("game_date", 1, 4))
+    in_year = Window.partitionBy("posteam", "_year").orderBy("game_date", "game_id")
+    earlier_years = (Window.partitionBy("posteam").orderBy("_year")
+                     .rowsBetween(Window.unboundedPreceding, -1))
+    shifts = games.groupBy("posteam", "_year").agg(F.count(F.lit(1)).alias("_games")).select(
+        "posteam", "_year", F.coalesce(F.sum("_games").over(earlier_years), F.lit(0)).alias("_shift"))
+    numbered = (games.withColumn("_place", F.row_number().over(in_year))
+                .join(shifts, on=["posteam", "_year"])
+                .withColumn("_later", F.explode(F.array(F.lit(0), F.lit(1), F.lit(2)))))
+    own = F.when(F.col("_later") == 0, F.struct("game_id", "game_date", "plays", "epa_per_play"))
+    return (numbered.groupBy("posteam", (F.col("_place") + F.col("_shift") + F.col("_later"))
+                             .alias("_number"))
+            .agg(F.max(own).alias("_game"), F.avg("epa_per_play").alias("rolling3_epa"))
+            .filter(F.col("_game").isNotNull())
+            .select("posteam", "_game.*", "rolling3_epa"))
 
 
 def drive_outcome_rates(current: DataFrame, results: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from downfield.operators.current import current_plays
-from downfield.sources.partitioned import exists, replace_partitions
+from downfield.sources.partitioned import exists, finished_copy, remove, replace_partitions
 
 PARTITIONS = ["season", "game_date"]
 
@@ -34,22 +34,38 @@ def read_current(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return _ordered(spark.read.schema(schema).parquet(path), schema)
 
 
-def merge_batch(spark: SparkSession, path: str, batch: DataFrame, staging_root: str) -> None:
-    """Merge one batch of delivered play versions into the table at ``path``."""
-    schema = batch.schema
-    latest = current_plays(batch)
-    if not exists(spark, path):
-        replace_partitions(latest, path, PARTITIONS)
-        return
-    parts = latest.select(*PARTITIONS).distinct().collect()
+def merge_batch(spark: SparkSession, path: str, batch: DataFrame, staging: str) -> None:
+    """Merge one batch of delivered play versions into the table at ``path``.
+
+    ``staging`` is a folder for this batch alone. The new partitions are
+    complete there before the table changes. Replacing partitions is not
+    atomic, so a run that stops partway can leave some of them missing; merging
+    the batch again then finishes from the staged copy, which has all their
+    rows. A merge removes its own copy once the table holds it.
+    """
+    staged = finished_copy(spark, staging)
+    made_here = staged is None
+    if made_here:
+        merged = _merged(spark, path, batch)
+        if merged is None:
+            return
+        staged = posixpath.join(staging, uuid.uuid4().hex)
+        merged.write.parquet(staged)
+    replace_partitions(spark.read.schema(batch.schema).parquet(staged), path, PARTITIONS)
+    if made_here:
+        remove(spark, staged)
+
+
+def _merged(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame | None:
+    """All rows of the partitions that ``batch`` touches, once it is merged;
+    None for an empty batch."""
+    parts = batch.select(*PARTITIONS).distinct().collect()
     if not parts:
-        return
+        return None
+    if not exists(spark, path):
+        return current_plays(batch)
     seasons = sorted({r["season"] for r in parts})
     dates = sorted({r["game_date"] for r in parts})
-    existing = read_current(spark, path, schema).filter(
+    existing = read_current(spark, path, batch.schema).filter(
         F.col("season").isin(seasons) & F.col("game_date").isin(dates))
-    merged = current_plays(existing.unionByName(latest))
-    # Materialise before overwriting the partitions the merge reads from.
-    staging = posixpath.join(staging_root, uuid.uuid4().hex)
-    merged.write.mode("overwrite").parquet(staging)
-    replace_partitions(spark.read.schema(schema).parquet(staging), path, PARTITIONS)
+    return current_plays(existing.unionByName(batch))

@@ -10,10 +10,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _located(spark: SparkSession, path: str):
+    """The path as its file system knows it, and that file system."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    p, fs = _located(spark, path)
+    return fs.exists(p)
+
+
+def finished_copy(spark: SparkSession, folder: str) -> str | None:
+    """A dataset directly inside ``folder`` whose write finished, if any."""
+    p, fs = _located(spark, folder)
+    found = [s.getPath().toString() for s in fs.listStatus(p)] if fs.exists(p) else []
+    return next((f for f in sorted(found) if exists(spark, f"{f}/_SUCCESS")), None)
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a dataset that the caller wrote itself in this run."""
+    p, fs = _located(spark, path)
+    fs.delete(p, True)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:

@@ -5,7 +5,9 @@ from __future__ import annotations
 import math
 import os
 import random
+import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from downfield.functions.columns import DECISION, PLAY_VIEW
@@ -50,7 +52,9 @@ def test_ingest_replaces_only_named_seasons(spark, scratch_dir):
 
 def test_export_cleaned_csv_reads_back(spark, scratch_dir):
     folder = tables_dir(SF)
-    out = loading.export_cleaned_csv(spark, folder, out_dir=scratch_dir).collect()
+    out = loading.export_cleaned_csv(spark, folder,
+                                     out_dir=os.path.join(scratch_dir, "a+b c")).collect()
+    assert out
     lines = tables.csv_lines(spark, folder)
     parsed, _ = landed_csv.read_play_lines(
         lines, [(c, landed_csv.column_type(c)) for c in DECISION])
@@ -94,6 +98,28 @@ def test_merges_in_any_order_equal_the_current_table(spark, scratch_dir):
     assert set(merged.columns) == set(plays.columns)
 
 
+def test_stopped_merge_finishes_from_its_staged_copy(spark, scratch_dir, monkeypatch):
+    plays = tables.plays(spark, tables_dir(SF))
+    batch_of = F.pmod(F.xxhash64("game_id", "play_id", "feed_ts"), F.lit(2))
+    path = os.path.join(scratch_dir, "current")
+    stages = [os.path.join(scratch_dir, "staging", str(b)) for b in (0, 1)]
+    current_table.merge_batch(spark, path, plays.filter(batch_of == 0), stages[0])
+    assert os.listdir(stages[0]) == []
+
+    def stop_partway(df, table, partition_by):
+        # An old partition is gone and its new rows are not yet in place.
+        shutil.rmtree(os.path.join(table, "season=2023"))
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(current_table, "replace_partitions", stop_partway)
+        with pytest.raises(RuntimeError, match="stopped"):
+            current_table.merge_batch(spark, path, plays.filter(batch_of == 1), stages[1])
+    current_table.merge_batch(spark, path, plays.filter(batch_of == 1), stages[1])
+    merged = current_table.read_current(spark, path, plays.schema)
+    assert _rows(merged, PLAY_VIEW) == _rows(current_plays(plays), PLAY_VIEW)
+
+
 def _land(spark, plays, folder, parts: list[int], n: int):
     """Write delivered plays as separate files in a landing folder."""
     part = F.pmod(F.xxhash64("game_id", "play_id", "feed_ts"), F.lit(n))
