@@ -21,7 +21,7 @@ from downfield.models import play_call as PC
 from downfield.models.metrics import accuracy, classification_report
 from downfield.operators import game_flow
 from downfield.operators.current import current_plays
-from downfield.session import checkpoint_dir, output_root
+from downfield.session import checkpoint_dir, output_root, run_dir
 from downfield.sources import tables
 
 log = logging.getLogger("downfield")
@@ -330,6 +330,25 @@ def expected_points_model(spark: SparkSession, tables_dir: str, max_depth: int =
                  F.avg("prediction").alias("mean_expected_points")))
 
 
+def score_expected_points(spark: SparkSession, tables_dir: str, max_depth: int = 8,
+                          out_dir: str | None = None) -> DataFrame:
+    """The net points of the half's next score that the offence of each
+    scoring request can expect; null where a numeric input is missing.
+
+    The forest learns from all run and pass plays with known scores and is saved
+    in ``out_dir`` for later scoring (see ``play_call.expected_points``).
+    """
+    current = current_plays(tables.plays(spark, tables_dir))
+    rows = game_flow.with_next_score_points(current).filter(
+        X.is_run_or_pass() & FE.complete_numerics()).select(
+        *MODEL_FEATURES, F.col("next_score_points").cast("double").alias("_y"))
+    manifest = PC.training_levels(rows)
+    forest = RandomForestRegressor(numTrees=50, maxDepth=max_depth, seed=42)
+    trained = PC.TrainedModel(PC.fit_regression(rows, "_y", manifest, [], forest), manifest, [])
+    trained.save(spark, out_dir or run_dir(spark, "expected_points_model"))
+    return PC.expected_points(trained, tables.situations(spark, tables_dir))
+
+
 def cluster_situations(spark: SparkSession, tables_dir: str, k: int = 8,
                        seed: int = 42) -> DataFrame:
     """Run and pass situations grouped into k clusters (k-means, refined to

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from downfield.functions import expressions as X
+from downfield.models import features as FE
 from downfield.models import play_call as PC
 from downfield.operators.current import current_plays
 from downfield.plans import modeling
@@ -177,3 +178,18 @@ def test_model_selection_picks_one_per_task(spark, folder):
 def test_expected_points_model_beats_mean(spark, folder):
     sides = {r["side"]: r for r in modeling.expected_points_model(spark, folder).collect()}
     assert sides["test"]["rmse"] <= sides["test"]["baseline_rmse"]
+
+
+def test_saved_expected_points_model_scores_the_same(spark, folder, scratch_dir):
+    out = {r[0]: r[1] for r in
+           modeling.score_expected_points(spark, folder, out_dir=scratch_dir).collect()}
+    cases = tables.situations(spark, folder)
+    loaded = PC.TrainedModel.load(spark, scratch_dir)
+    assert {r[0]: r[1] for r in PC.expected_points(loaded, cases).collect()} == out
+    complete = {r[0]: r[1] for r in
+                cases.filter(FE.complete_numerics()).select("case_id", "yardline_100").collect()}
+    assert len(out) == cases.count()
+    assert {case for case, points in out.items() if points is not None} == set(complete)
+    near = [out[c] for c, yards in complete.items() if yards <= 20]
+    far = [out[c] for c, yards in complete.items() if yards > 80]
+    assert sum(near) / len(near) > sum(far) / len(far) + 1
