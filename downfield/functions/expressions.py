@@ -27,11 +27,6 @@ def finite(c: str | Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
-def is_missing(c: str | Column, is_double: bool = False) -> Column:
-    """Null, or NaN for a double column."""
-    c = col(c)
-    return (c.isNull() | F.isnan(c)) if is_double else c.isNull()
-
 
 def distance_bucket(ydstogo: str | Column = "ydstogo") -> Column:
     """1-3, 4-7 or 8+ yards to go; null stays null."""

@@ -62,15 +62,3 @@ def classification_report(df: DataFrame, label: str, prediction: str) -> DataFra
     weighted averages, from one grouped count of (label, prediction)."""
     rows = report_rows(confusion_counts(df, label, prediction))
     return df.sparkSession.createDataFrame(rows, REPORT_SCHEMA)
-
-
-def regression_summary(df: DataFrame, label: str, prediction: str) -> DataFrame:
-    """rows, rmse and r2 of a prediction column, in one pass."""
-    err = F.col(label).cast("double") - F.col(prediction)
-    agg = df.agg(F.count(F.lit(1)).alias("rows"),
-                 F.sum(err * err).alias("_sse"),
-                 F.var_pop(F.col(label).cast("double")).alias("_var"))
-    return agg.select("rows",
-                      F.sqrt(F.col("_sse") / F.col("rows")).alias("rmse"),
-                      (F.lit(1.0) - F.try_divide(F.col("_sse") / F.col("rows"), F.col("_var")))
-                      .alias("r2"))
