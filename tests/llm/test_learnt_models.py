@@ -1,5 +1,7 @@
 """Learnt models on held-out documents, and their results for odd rows."""
 
+import random
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -43,6 +45,20 @@ def test_text_scores_of_odd_rows(spark):
     assert context_mixing.score_texts(df.limit(0), F.lit(True)).count() == 0
 
 
+def test_text_scores_know_rare_words_of_a_large_vocabulary(spark, monkeypatch):
+    """Words seen a few times are told apart from each other among 60,000."""
+    monkeypatch.setattr(context_mixing, "CLASSES", 1)  # all texts are of one kind
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=20)) for _ in range(60_000)]
+    texts = [" ".join(words[i:i + 200]) for most in (60_000, 40_000, 30_000, 20_000, 10_000)
+             for i in range(0, most, 200)]
+    texts.append(" ".join(rng.sample(words[:40_000], 500)))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = context_mixing.score_texts(df, F.col("doc_id") < len(texts) - 1).where("not training").first()
+    # A word is one of 60,000, or 16 bits for 21 bytes.
+    assert found.bits_per_byte < 1.5 * 16 / 21
+
+
 def test_words_sum_over_all_segmentations():
     pieces = {"▁a": (0.2, 0.1), "▁": (0.1, 0.3), "a": (0.3, 0.1), "ab": (0.05, 0.2), "b": (0.1, 0.4)}
     model = language_id.PieceModel(["one", "two"], pieces, 2)
