@@ -59,6 +59,17 @@ def test_text_scores_know_rare_words_of_a_large_vocabulary(spark, monkeypatch):
     assert found.bits_per_byte < 1.5 * 16 / 21
 
 
+def test_text_scores_learn_from_every_document(spark):
+    """Five texts in another script among 6000 get a class of their own."""
+    rows = [(i, f"one two three {i}") for i in range(6000)]
+    rows += [(6000 + i, "один два три четыре") for i in range(5)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").withColumn("training", F.lit(True))
+    classes = context_mixing._fit_classes(df)
+    common, rare = (classes.of(t.encode()) for t in ("one two three", "один два три четыре"))
+    assert common != rare
+    assert abs(10 ** classes.shares[rare] - 6 / 6005) < 1e-4
+
+
 def test_words_sum_over_all_segmentations():
     pieces = {"▁a": (0.2, 0.1), "▁": (0.1, 0.3), "a": (0.3, 0.1), "ab": (0.05, 0.2), "b": (0.1, 0.4)}
     model = language_id.PieceModel(["one", "two"], pieces, 2)
