@@ -28,7 +28,8 @@ TREES = 8
 NODE_CLASSES = 2500     # a node up to this size is compared exhaustively
 NODE_SHINGLES = 8_000_000
 FEW = 16                # so few classes are always compared
-LEVELS = 24
+BLOCKS = 8              # a node up to so many blocks is compared in pairs of them
+LEVELS = 8              # what still shares its tokens then is compared in pairs of blocks
 BROADCAST_ROWS = 2_000_000
 
 _SEEDS = mix(np.arange(1, TOKENS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -142,6 +143,16 @@ def _children(nodes: DataFrame, branches: int) -> DataFrame:
         F.array(*[child(i) for i in range(branches)])))).alias("node")))
 
 
+def _block_pairs(nodes: DataFrame) -> DataFrame:
+    """Cut every node into ``blocks`` and make a node of every two of them."""
+    own = F.pmod(F.xxhash64("class"), F.col("blocks"))
+    return (nodes.withColumn("own", own)
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+            .where("own != other")
+            .select(F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other"))
+                    .alias("node"), "class"))
+
+
 def _candidate_groups(classes: DataFrame, similarity_percent: int) -> DataFrame:
     """Groups (``group``, ``class``) of classes with similar sketches."""
     least = round(TOKENS * similarity_percent / 100 * 0.54)
@@ -155,21 +166,18 @@ def _candidate_groups(classes: DataFrame, similarity_percent: int) -> DataFrame:
         fits = (F.col("members") <= FEW) | (
             (F.col("members") <= NODE_CLASSES) & (F.col("weight") <= NODE_SHINGLES))
         small.append(sized.where(fits).select("node", "class"))
-        large = sized.where(~fits).select("node", "class", "n")
+        blocks = F.ceil(F.greatest(F.col("members") * 2 / NODE_CLASSES,
+                                   F.col("weight") * 2 / NODE_SHINGLES))
+        large = sized.where(~fits).withColumn("blocks", blocks)
+        if large.isEmpty():
+            break
+        paired = F.lit(level == LEVELS - 1) | (F.col("blocks") <= BLOCKS)
+        small.append(_block_pairs(large.where(paired)))
+        large = large.where(~paired).select("node", "class", "n")
         if large.isEmpty():
             break
         large = large.join(classes.select("class", "sketch"), on="class")
         frontier = _children(large, 2)
-    else:
-        # Classes that still share every chosen token are all but equal: each
-        # block of them is compared together with the node's smallest class.
-        block = F.xxhash64("node", F.pmod(F.xxhash64("class"),
-                                          F.ceil(F.col("members") / NODE_CLASSES)))
-        rest = sized.where(~fits).withColumn("block", block)
-        pivots = (rest.groupBy("node", "block").agg(F.lit(1))
-                  .join(rest.groupBy("node").agg(F.min("class").alias("class")), on="node"))
-        small.append(rest.select(F.col("block").alias("node"), "class").unionByName(
-            pivots.select(F.col("block").alias("node"), "class")).distinct())
     nodes = small[0]
     for more in small[1:]:
         nodes = nodes.unionByName(more)

@@ -66,6 +66,19 @@ def test_large_group_of_edited_copies(spark, monkeypatch):
     assert {r.component_id for r in near_duplicates(df).collect()} == {0}
 
 
+def test_pairs_inside_a_large_template(spark, monkeypatch):
+    """Texts share 60% with all others; each is similar to a single one. Nodes
+    that may not branch further are still compared as a whole."""
+    monkeypatch.setattr("downfield.llm.near_duplicates.NODE_CLASSES", 40)
+    monkeypatch.setattr("downfield.llm.near_duplicates.LEVELS", 1)
+    template = [f"t{i}" for i in range(70)]
+    rows = [(i, " ".join(template + [f"p{i // 2}x{j}" for j in range(10)]
+                         + [f"o{i}x{j}" for j in range(12)])) for i in range(200)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates(df).collect()}
+    assert found == {i: i - i % 2 for i in range(200)}
+
+
 def test_odd_rows(spark):
     long_text = " ".join(f"t{i}" for i in range(60_000))
     rows = [(5, "One two THREE"), (3, "one  two\tthree "), (9, None), (8, ""), (7, " \n"),
