@@ -3,11 +3,12 @@
 A document is the set of its word shingles. Documents with equal sets form a
 class, which is compared once. Every class carries a sketch of minwise
 tokens. A tree sends a class along a path: at each node one or two of its
-minwise tokens are chosen (1 / similarity on average), and classes that
-share the token meet in the child. Nodes that are small enough are compared
-exhaustively; larger ones branch again. Independent trees repeat the search
-until a pair at the threshold is missed with negligible probability. Every
-link is confirmed on the full shingle sets.
+minwise tokens are chosen, and classes that share the token meet in the child.
+Nodes that are small enough are compared exhaustively, if need be as pairs of
+blocks; larger ones branch again. A pair at similarity 0.75 has 1.25 common
+children per node on average, so by the theory of branching processes it stays
+together in two of three trees at any depth, and all 8 trees miss about one
+such pair in 6500. Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -130,13 +131,13 @@ def _sketches(batches: Iterable[pd.DataFrame], words: int) -> Iterator[pd.DataFr
 
 def _children(nodes: DataFrame, branches: int) -> DataFrame:
     """Follow ``branches`` chosen tokens from every node; the last of them
-    only from a third of the nodes, which keeps the expected number of common
-    paths of a similar pair at one or more."""
+    only from two thirds of the nodes. The expected number of common paths of
+    a similar pair grows with every level."""
     def child(i: int):
         choice = F.xxhash64("node", F.lit(i))
         coordinate = F.pmod(choice, F.lit(TOKENS)).cast("int")
         token = F.col("sketch").substr(coordinate * 4 + 1, F.lit(4))
-        return F.when(F.lit(i < branches - 1) | (F.pmod(choice, F.lit(3)) == 0),
+        return F.when(F.lit(i < branches - 1) | (F.pmod(choice, F.lit(3)) > 0),
                       F.xxhash64("node", coordinate, token))
 
     return (nodes.select("class", "n", F.explode(F.array_compact(F.array_distinct(

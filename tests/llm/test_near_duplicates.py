@@ -3,7 +3,11 @@
 import random
 from collections import Counter, defaultdict
 
-from downfield.llm.near_duplicates import near_duplicates
+import numpy as np
+from pyspark.sql import functions as F
+
+from downfield.llm.common import stored
+from downfield.llm.near_duplicates import TOKENS, _children, near_duplicates
 from downfield.llm.queries import duplicate_documents
 from tests.conftest import tables_dir
 
@@ -66,6 +70,24 @@ def test_large_group_of_edited_copies(spark, monkeypatch):
     assert {r.component_id for r in near_duplicates(df).collect()} == {0}
 
 
+def test_similar_pairs_stay_together_at_any_depth(spark):
+    """Of pairs that share 24 of 32 tokens, two thirds still meet in a tree
+    after eight levels."""
+    rng = np.random.default_rng(1)
+    own = rng.integers(0, 1 << 32, (2, 1000, TOKENS), dtype=np.uint32)
+    own[1] = np.where(rng.permuted(np.tile(np.arange(TOKENS) < 24, (1000, 1)), axis=1), *own)
+    classes = spark.createDataFrame([(i + 1000 * k, 1, own[k, i].tobytes()) for k in (0, 1)
+                                     for i in range(1000)], "class long, n long, sketch binary")
+    pair = F.col("class") % 1000
+    nodes = classes.withColumn("node", F.xxhash64(pair))
+    for _ in range(8):
+        met = _children(nodes, 2).groupBy("node", pair.alias("pair")) \
+            .agg(F.collect_list("class").alias("both")).where("size(both) > 1")
+        nodes = stored(met.select("node", F.explode("both").alias("class"))
+                       .join(classes, on="class"), "pair-nodes")
+    assert nodes.select(pair).distinct().count() > 600
+
+
 def test_pairs_inside_a_large_template(spark, monkeypatch):
     """Texts share 60% with all others; each is similar to a single one. Nodes
     that may not branch further are still compared as a whole."""
