@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from downfield.llm import (context_mixing, decontamination, exact_top_k, language_id,
-                           near_duplicates, personal_data, source_mixing, toxicity, warc)
+from downfield.llm import (best_fit_packing, context_mixing, decontamination, exact_top_k,
+                           language_id, near_duplicates, personal_data, source_mixing, toxicity,
+                           warc)
 from downfield.llm.common import fold, table
 
 
@@ -87,3 +88,10 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = warc.write_archives(table(spark, tables_dir, "pages"))
     return (warc.with_originals(warc.read_archives(files, payloads=False))
             .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as pieces of at most 1024 tokens, packed into sequences."""
+    pieces = best_fit_packing.token_pieces(table(spark, tables_dir, "documents"), 1024)
+    return best_fit_packing.pack(
+        pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), 1024)
