@@ -61,6 +61,14 @@ CATEGORICAL_FEATURES = ["posteam", "defteam", "posteam_type", "game_half"]
 # Numeric inputs in model order: the 13 that lead the encoded vector.
 NUMERIC_FEATURES = [c for c in MODEL_FEATURES if c not in CATEGORICAL_FEATURES]
 
+# What a model may learn from besides the situation: season, line-up, weather,
+# coaches and betting lines, all known before the snap.
+PRE_SNAP_CONTEXT = [
+    "season", "season_type", "week", "shotgun", "no_huddle", "roof", "surface",
+    "temp", "wind", "weather", "home_coach", "away_coach", "spread_line",
+    "total_line", "vegas_home_wp",
+]
+
 # Every play type the feed is known to deliver.
 KNOWN_PLAY_TYPES = [
     "run", "pass", "punt", "field_goal", "kickoff", "extra_point", "no_play",

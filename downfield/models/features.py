@@ -10,7 +10,9 @@ a row's encoding never depends on the other rows of its batch.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column, DataFrame
@@ -83,7 +85,7 @@ def fit_manifest(rows: DataFrame, numerics: list[str] = NUMERIC_FEATURES,
     return _manifest({f: list(sets[f] or []) for f in features}, numerics, features)
 
 
-def _sql_string(value: str) -> str:
+def sql_string(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
@@ -93,7 +95,7 @@ def encoder(manifest: Manifest) -> SQLTransformer:
     for n in manifest.numerics:
         parts.append(f"CAST(`{n}` AS DOUBLE) AS `_num_{n}`")
     for i, (f, level) in enumerate(manifest.indicators):
-        parts.append(f"CAST(coalesce(`{f}` = {_sql_string(level)}, false) AS DOUBLE) AS `_ind{i}`")
+        parts.append(f"CAST(coalesce(`{f}` = {sql_string(level)}, false) AS DOUBLE) AS `_ind{i}`")
     return SQLTransformer(statement=f"SELECT {', '.join(parts)} FROM __THIS__")
 
 
@@ -108,11 +110,11 @@ def encode_long(rows: DataFrame, manifest: Manifest, id_col: str = "case_id") ->
     Built as one SQL expression, so the plan costs a few calls however many
     levels the manifest holds.
     """
-    items = [f"named_struct('name', {_sql_string(n)}, 'value', CAST(`{n}` AS DOUBLE))"
+    items = [f"named_struct('name', {sql_string(n)}, 'value', CAST(`{n}` AS DOUBLE))"
              for n in manifest.numerics]
     for f, level in manifest.indicators:
-        hit = f"CAST(coalesce(`{f}` = {_sql_string(level)}, false) AS DOUBLE)"
-        items.append(f"named_struct('name', {_sql_string(f + '_' + level)}, 'value', {hit})")
+        hit = f"CAST(coalesce(`{f}` = {sql_string(level)}, false) AS DOUBLE)"
+        items.append(f"named_struct('name', {sql_string(f + '_' + level)}, 'value', {hit})")
     return rows.selectExpr(f"`{id_col}`", f"inline(array({', '.join(items)}))")
 
 
@@ -129,3 +131,47 @@ def split_side(seed: int = 42, test_fraction: float = 0.2,
     """'test' or 'train', fixed by the seed and the row's key alone."""
     return F.when(X.unit_hash(seed, *key) < F.lit(test_fraction), F.lit("test")) \
         .otherwise(F.lit("train"))
+
+
+def exact_split_side(rows: DataFrame, key: list[str], seed: int = 42,
+                     test_fraction: float = 0.2) -> Column:
+    """'test' for exactly ``test_fraction`` of ``rows``, rounded up, else 'train'.
+
+    ``key`` must be unique in ``rows`` and never null. Every key draws a number
+    by a seeded hash, and the smallest draws are the test side, so neither order
+    nor partitioning matters. The last draw that belongs to it is found from
+    counts: of the draws' first 16 bits, then of the next 16 among those that
+    share the first, which leaves a few rows to sort. No step sorts the table
+    or brings more than 65,536 counts to the Spark driver. ``rows`` is read
+    three times.
+    """
+    draw = F.xxhash64(F.lit(seed), *key)
+    draws = rows.select(draw.alias("_draw"), *key)
+    wanted = None
+    for shift in (48, 32):
+        counts = draws.groupBy(F.shiftright("_draw", shift).alias("_bits")).count().collect()
+        if wanted is None:
+            wanted = math.ceil(Fraction(str(test_fraction)) * sum(r["count"] for r in counts))
+            if not wanted:
+                return F.lit("train")
+        for r in sorted(counts):
+            if wanted <= r["count"]:
+                draws = draws.filter(F.shiftright("_draw", shift) == r["_bits"])
+                break
+            wanted -= r["count"]
+    last = draws.orderBy("_draw", *key).limit(wanted).collect()[-1]
+    limit = F.struct(*[F.lit(last[f.name]).cast(f.dataType).alias(f.name) for f in draws.schema])
+    return F.when(F.struct(draw.alias("_draw"), *key) <= limit, F.lit("test")).otherwise(F.lit("train"))
+
+
+def complete_keys(features: DataFrame, labels: DataFrame, key: list[str], label: str,
+                  numerics: list[str] = NUMERIC_FEATURES) -> DataFrame:
+    """Keys that have every numeric input in ``features`` and a label in
+    ``labels``, each once."""
+    return (features.filter(complete_numerics(numerics)).select(*key)
+            .intersect(labels.filter(F.col(label).isNotNull()).select(*key)))
+
+
+def keep_keys(df: DataFrame, keys: DataFrame, key: list[str]) -> DataFrame:
+    """Rows of ``df`` whose key is among ``keys``; no row is repeated."""
+    return df.join(keys, on=key, how="left_semi")

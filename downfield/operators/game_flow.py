@@ -18,26 +18,46 @@ def _rp() -> Column:
     return X.is_run_or_pass()
 
 
-def running_drive_context(current: DataFrame) -> DataFrame:
-    rows = current.filter(F.col("drive").isNotNull() & F.col("posteam").isNotNull())
-    order = Window.partitionBy("game_id", "drive").orderBy("play_id")
+def drive_context_columns(drive: str = "drive") -> dict[str, Column]:
+    """What was known of a play's drive before the snap, over windows by game
+    and the given drive column."""
+    order = Window.partitionBy("game_id", drive).orderBy("play_id")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rp = _rp()
-    return rows.select(
-        *KEY, "drive",
-        F.coalesce(F.sum(rp.cast("bigint")).over(before), F.lit(0)).cast("bigint")
-        .alias("drive_play_count"),
-        F.coalesce(F.sum(F.when(rp, F.coalesce(F.col("yards_gained"), F.lit(0)))
-                         .cast("bigint")).over(before), F.lit(0)).cast("bigint")
-        .alias("drive_net_yards"),
-        F.min_by(F.col("yardline_100"), F.when(rp, F.col("play_id"))).over(upto)
-        .alias("drive_start_yardline"),
-        (F.first(F.col("game_seconds_remaining")).over(upto)
-         - F.col("game_seconds_remaining")).alias("drive_elapsed_seconds"))
+    yards = F.when(rp, F.coalesce(F.col("yards_gained"), F.lit(0))).cast("bigint")
+    return {
+        "drive_play_count": F.coalesce(F.sum(rp.cast("bigint")).over(before), F.lit(0)).cast("bigint"),
+        "drive_net_yards": F.coalesce(F.sum(yards).over(before), F.lit(0)).cast("bigint"),
+        "drive_start_yardline": F.min_by(F.col("yardline_100"), F.when(rp, F.col("play_id"))).over(upto),
+        "drive_elapsed_seconds": (F.first(F.col("game_seconds_remaining")).over(upto)
+                                  - F.col("game_seconds_remaining"))}
 
 
-def cumulative_team_epa(current: DataFrame) -> DataFrame:
+def running_drive_context(current: DataFrame) -> DataFrame:
+    rows = current.filter(F.col("drive").isNotNull() & F.col("posteam").isNotNull())
+    return rows.select(*KEY, "drive", *[c.alias(n) for n, c in drive_context_columns().items()])
+
+
+def series_success_rate(drive: str = "drive") -> tuple[dict[str, Column], Column]:
+    """The share of successful plays so far in a play's series of downs.
+
+    Over run and pass plays, a series starts at the first play of a drive and
+    at every later first down. Returns the columns to add first (the number of
+    the play's series within its drive) and the rate over them: null on a
+    series' first play and outside drives.
+    """
+    order = Window.partitionBy("game_id", drive).orderBy("play_id")
+    starts = F.coalesce(F.col("down") == 1, F.lit(False)) & (F.lag("play_id").over(order).isNotNull())
+    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = (Window.partitionBy("game_id", drive, "_series").orderBy("play_id")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    rate = F.when(F.col(drive).isNotNull(), F.avg(F.col("success").cast("double")).over(before))
+    return {"_starts": starts.cast("int"), "_series": F.sum("_starts").over(upto)}, rate
+
+
+def team_epa_columns() -> dict[str, Column]:
+    """Each team's rushing and passing EPA in the game before the snap."""
     before = (Window.partitionBy("game_id").orderBy("play_id")
               .rowsBetween(Window.unboundedPreceding, -1))
     epa = F.coalesce(X.finite("epa"), F.lit(0.0))
@@ -47,12 +67,12 @@ def cumulative_team_epa(current: DataFrame) -> DataFrame:
         return F.coalesce(F.sum(F.when(hit, epa).otherwise(F.lit(0.0))).over(before),
                           F.lit(0.0))
 
-    return current.select(
-        *KEY,
-        running("run", "home_team").alias("home_rush_epa"),
-        running("pass", "home_team").alias("home_pass_epa"),
-        running("run", "away_team").alias("away_rush_epa"),
-        running("pass", "away_team").alias("away_pass_epa"))
+    return {"home_rush_epa": running("run", "home_team"), "home_pass_epa": running("pass", "home_team"),
+            "away_rush_epa": running("run", "away_team"), "away_pass_epa": running("pass", "away_team")}
+
+
+def cumulative_team_epa(current: DataFrame) -> DataFrame:
+    return current.select(*KEY, *[c.alias(n) for n, c in team_epa_columns().items()])
 
 
 def drive_summaries(current: DataFrame) -> DataFrame:
