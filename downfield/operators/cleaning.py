@@ -6,7 +6,7 @@ included): they are projections and filters only, with no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from downfield.functions.columns import (
@@ -68,6 +68,20 @@ def clean_situations(plays: DataFrame) -> DataFrame:
     return drop_incomplete(select_situation(plays))
 
 
+def counted_situations(plays: DataFrame) -> tuple[DataFrame, Observation]:
+    """As :func:`clean_situations`, with an observation that holds the rows
+    ``before`` and ``after`` once the result has been written or collected:
+    both are counted while the rows pass by."""
+    counts = Observation("situation rows")
+    rows = select_situation(plays)
+    complete = F.lit(True)
+    for c in SITUATION:
+        complete = complete & F.col(c).isNotNull()
+    observed = rows.observe(counts, F.count(F.lit(1)).alias("before"),
+                            F.count_if(complete).alias("after"))
+    return drop_incomplete(observed), counts
+
+
 def run_outcomes(plays: DataFrame) -> DataFrame:
     """Situation plus run outcome columns for every row; nulls kept."""
     require_columns(plays, RUN_OUTCOME)

@@ -30,15 +30,20 @@ def clean_decision_plays(spark: SparkSession, tables_dir: str,
 
 
 def clean_situation_plays(spark: SparkSession, tables_dir: str,
-                          report: bool = True) -> DataFrame:
-    """The 16 situation columns with incomplete rows dropped; logs the row
-    and column counts before and after."""
-    plays = tables.plays(spark, tables_dir)
-    if report:
-        for row in cleaning.cleaning_audit(plays).collect():
-            log.info("situation cleaning %s: %d rows, %d columns",
-                     row["stage"], row["rows"], row["columns"])
-    return cleaning.clean_situations(plays)
+                          out_dir: str | None = None) -> DataFrame:
+    """The 16 situation columns with incomplete rows dropped, written to the
+    output folder. The row counts before and after, taken by the same pass,
+    are logged and kept beside the table in ``counts``."""
+    rows, counts = cleaning.counted_situations(tables.plays(spark, tables_dir))
+    target = out_dir or run_dir(spark, "clean_situation_plays")
+    rows.write.parquet(posixpath.join(target, "plays"))
+    found = counts.get
+    log.info("situation cleaning: %d rows before, %d after, %d columns",
+             found["before"], found["after"], len(rows.columns))
+    spark.createDataFrame([(found["before"], found["after"], len(rows.columns))],
+                          "before bigint, after bigint, columns int") \
+        .write.json(posixpath.join(target, "counts"))
+    return spark.read.schema(rows.schema).parquet(posixpath.join(target, "plays"))
 
 
 def run_outcome_plays(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -79,6 +79,15 @@ def test_clean_decisions_is_idempotent_and_written(spark, scratch_dir):
     assert back.count() == once.count()
 
 
+def test_situation_counts_come_with_the_table(spark, scratch_dir):
+    folder = tables_dir(SF)
+    kept = cleaning.clean_situation_plays(spark, folder, out_dir=scratch_dir)
+    counts = spark.read.json(os.path.join(scratch_dir, "counts")).first()
+    audit = {r["stage"]: r["rows"] for r in cleaning.cleaning_audit(spark, folder).collect()}
+    assert {"before": counts["before"], "after": counts["after"]} == audit
+    assert kept.count() == audit["after"] < audit["before"]
+
+
 def test_merges_in_any_order_equal_the_current_table(spark, scratch_dir):
     folder = tables_dir(SF)
     plays = tables.plays(spark, folder)
