@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -20,17 +20,18 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from downfield.llm.common import stored, unit_hash
+from downfield.llm.common import join_checked, stored, unit_hash
 from downfield.llm.shingles import mix, text_slices
 
 LETTERS = re.compile(r"[^\W\d_]+")
 BEGIN = "▁"            # the vocabulary's mark for the begin of a word
-LONGEST_RUN = 24            # longer runs of letters are read in parts of this length
+LONGEST_RUN = 24            # words up to this length are scored side by side
 UNSEEN = 1e-8               # probability of a letter that no piece covers
 UNKNOWN = "und"
-DOCUMENTS_PER_LANGUAGE = 300
+DOCUMENTS_PER_LANGUAGE = 1000
 ROUNDS = 3
-CACHED_WORDS = 500_000
+CACHED_CHARACTERS = 2_000_000
+BROADCAST_ROWS = 100_000
 
 
 @dataclass
@@ -56,19 +57,23 @@ def vocabulary(model_file: str | None = None) -> list[str]:
 
 def words(text: str | None) -> list[str]:
     """Runs of letters in lower case, each with the mark of its begin."""
-    found = [BEGIN + w for w in LETTERS.findall((text or "").lower())]
-    if any(len(w) > LONGEST_RUN for w in found):
-        found = [w[i:i + LONGEST_RUN] for w in found for i in range(0, len(w), LONGEST_RUN)]
-    return found
+    runs = LETTERS.findall((text or "").lower())
+    # The pattern also takes signs that stand for numbers, such as fractions.
+    if not all(map(str.isalpha, runs)):
+        runs = "".join(c if c.isalpha() else " " for c in " ".join(runs)).split()
+    return [BEGIN + w for w in runs]
 
 
 def fit(docs: DataFrame, pieces: list[str],
         per_language: int = DOCUMENTS_PER_LANGUAGE) -> PieceModel:
     """Learn from ``text`` and ``lang`` of about ``per_language`` documents of
-    each language, drawn by a hash. Rows without a language are ignored."""
+    each language, drawn by a hash. Rows without a language are ignored. For
+    learning alone, very long words count as several."""
     known = docs.select("doc_id", "text", "lang").where("lang is not null")
-    rates = known.groupBy("lang").agg((F.lit(float(per_language)) / F.count("*")).alias("rate"))
-    drawn = known.join(rates, on="lang").where(unit_hash(5, F.col("doc_id")) < F.col("rate"))
+    rates = stored(known.groupBy("lang").agg(
+        (F.lit(float(per_language)) / F.count("*")).alias("rate")), "language-rates")
+    drawn = join_checked(known, rates, "lang", "inner", rates.count(), BROADCAST_ROWS) \
+        .where(unit_hash(5, F.col("doc_id")) < F.col("rate"))
     counts = stored(drawn.select("lang", "text")
                     .mapInPandas(_count_words, "lang string, word string, n long")
                     .groupBy("lang", "word").agg(F.sum("n").alias("n")), "language-words")
@@ -98,7 +103,8 @@ def identify(text: Column, model: PieceModel) -> Column:
         scores = _WordScores(model)
         for batch in batches:
             texts = [t or "" for t in batch]
-            found = [row for some in text_slices(texts) for row in scores.best(texts[some])]
+            found = [row for some in text_slices(texts, 1 << 19)
+                     for row in scores.best(texts[some])]
             yield pd.DataFrame(found, columns=["lang_pred", "score"])
 
     return predict(text)
@@ -108,7 +114,8 @@ def _count_words(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         counts = Counter()
         for lang, text in zip(batch["lang"], batch["text"]):
-            counts.update((lang, w) for w in words(text))
+            counts.update((lang, w[i:i + LONGEST_RUN]) for w in words(text)
+                          for i in range(0, len(w), LONGEST_RUN))
         yield pd.DataFrame([(*key, n) for key, n in counts.items()], columns=["lang", "word", "n"])
 
 
@@ -149,6 +156,7 @@ class _WordScores:
         self.probabilities = np.array(list(model.pieces.values())).reshape(
             len(model.pieces), len(model.languages))
         self.places: dict[str, int] = {}
+        self.characters = 0
         self.table = np.empty((0, len(model.languages)))
 
     def best(self, texts: list[str]) -> list[tuple[str, float]]:
@@ -157,10 +165,11 @@ class _WordScores:
         flat = list(chain.from_iterable(found))
         if not flat or not self.model.languages:
             return [(UNKNOWN, 0.0)] * len(texts)
-        if len(self.places) > CACHED_WORDS:
-            self.places, self.table = {}, self.table[:0]
+        if self.characters > CACHED_CHARACTERS:
+            self.places, self.table, self.characters = {}, self.table[:0].copy(), 0
         if new := list(set(flat).difference(self.places)):
             self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
+            self.characters += sum(map(len, new))
             self.table = np.concatenate([self.table, self.log_probabilities(new)])
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         full = np.flatnonzero(lengths)
@@ -174,7 +183,36 @@ class _WordScores:
         return results
 
     def log_probabilities(self, new: list[str]) -> np.ndarray:
-        """A forward pass over all words side by side. Every character is a
+        """Log probability of each word in every language."""
+        lengths = np.fromiter(map(len, new), np.int64, len(new))
+        table = np.empty((len(new), len(self.model.languages)))
+        short = np.flatnonzero(lengths <= LONGEST_RUN)
+        if len(short):
+            table[short] = self._side_by_side([new[i] for i in short.tolist()])
+        for i in np.flatnonzero(lengths > LONGEST_RUN).tolist():
+            table[i] = self._long_word(new[i])
+        return table
+
+    def _long_word(self, word: str) -> np.ndarray:
+        """A forward pass over a word of any length. It keeps the sums that a
+        piece can still start from, the latest first, and scales them up
+        before they vanish."""
+        sums = deque([np.ones(len(self.model.languages))], maxlen=max(1, self.longest))
+        scale = 0.0
+        for end in range(1, len(word) + 1):
+            total = 0.0
+            for size, before in enumerate(sums, 1):
+                if piece := self.model.pieces.get(word[end - size:end]):
+                    total = total + before * piece
+            sums.appendleft(total if np.any(total) else sums[0] * UNSEEN)
+            if end % 8 == 0:
+                most = np.max(sums, axis=0)
+                scale = scale + np.log(most)
+                sums = deque([s / most for s in sums], maxlen=sums.maxlen)
+        return np.log(sums[0]) + scale
+
+    def _side_by_side(self, new: list[str]) -> np.ndarray:
+        """A forward pass over many words at once. Every character is a
         node, and so is the blank after each word; a piece leads from its
         first character to the node behind it."""
         codes = _code_points(new)

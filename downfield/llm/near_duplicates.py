@@ -7,8 +7,10 @@ minwise tokens are chosen, and classes that share the token meet in the child.
 Nodes that are small enough are compared exhaustively, if need be as pairs of
 blocks; larger ones branch again. A pair at similarity 0.75 has 1.25 common
 children per node on average, so by the theory of branching processes it stays
-together in two of three trees at any depth, and all 8 trees miss about one
-such pair in 6500. Every link is confirmed on the full shingle sets.
+together in two of three trees at any depth. The 8 trees choose from one
+sketch, which some pairs share less of than others, so after eight levels all
+of them together miss about one such pair in 150. Every link is confirmed on
+the full shingle sets.
 """
 
 from __future__ import annotations
@@ -27,7 +29,8 @@ from downfield.llm.shingles import mix, shingle_sets, text_slices
 TOKENS = 32             # minwise tokens in a sketch
 TREES = 8
 NODE_CLASSES = 2500     # a node up to this size is compared exhaustively
-NODE_SHINGLES = 8_000_000
+NODE_SHINGLES = 4_000_000
+SLICE_SHINGLES = 1 << 18     # compared with one set at a time
 FEW = 16                # so few classes are always compared
 BLOCKS = 8              # a node up to so many blocks is compared in pairs of them
 LEVELS = 8              # what still shares its tokens then is compared in pairs of blocks
@@ -271,14 +274,14 @@ def _compare(batches: Iterable[pd.DataFrame], similarity_percent: int) -> Iterat
         classes, packed = frame["class"].to_numpy(), frame["shingles"].to_numpy()
         links = []
         for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-            sizes = np.fromiter((len(p) // 8 for p in packed[start:end]), np.int64, end - start)
-            shingles = np.frombuffer(b"".join(packed[start:end]), np.uint64)
-            starts = np.cumsum(sizes) - sizes
+            sets = packed[start:end]
+            sizes = np.fromiter((len(s) // 8 for s in sets), np.int64, end - start)
+            slices = group_bounds(np.cumsum(sizes) // SLICE_SHINGLES).tolist()
 
             def similar_to(i: int) -> np.ndarray:
-                own = shingles[starts[i]:starts[i] + sizes[i]]
-                at = np.minimum(np.searchsorted(own, shingles), len(own) - 1)
-                common = np.add.reduceat((own[at] == shingles).astype(np.int64), starts)
+                own = np.frombuffer(sets[i], np.uint64)
+                common = np.concatenate([_common(own, sets[a:b], sizes[a:b])
+                                         for a, b in zip(slices, slices[1:])])
                 return 100 * common >= similarity_percent * (sizes + sizes[i] - common)
 
             for group in _connected(end - start, similar_to):
@@ -286,3 +289,10 @@ def _compare(batches: Iterable[pd.DataFrame], similarity_percent: int) -> Iterat
                 links.append(np.stack([own[1:], np.full(len(own) - 1, own[0])], axis=1))
         if links:
             yield pd.DataFrame(np.concatenate(links), columns=["a", "b"])
+
+
+def _common(own: np.ndarray, sets: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How many shingles each of ``sets`` has in common with ``own``."""
+    shingles = np.frombuffer(b"".join(sets), np.uint64)
+    at = np.minimum(np.searchsorted(own, shingles), len(own) - 1)
+    return np.add.reduceat(own[at] == shingles, np.cumsum(sizes) - sizes, dtype=np.int64)

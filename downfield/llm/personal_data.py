@@ -173,7 +173,8 @@ def mask(text: Column, spans: Column) -> Column:
 
 
 def mask_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` with all personal data in ``text`` masked; other columns stay."""
+    """``docs`` with all personal data in ``text`` masked; other columns stay.
+    Null and empty texts have none, and repeated rows are masked alike."""
     found = stored(find_spans(docs).where(F.size("spans") > 0).groupBy("text_key")
                    .agg(F.first("spans").alias("spans")), "text-spans")
     rows = docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("text_key"))

@@ -86,25 +86,23 @@ def mixture(docs: DataFrame, quality: DataFrame | None = None, seed: int = 7,
     """The mixed corpus itself: a row of ``docs`` for every time a document is
     taken, with ``mix_epoch`` (from 1) and ``mix_words``.
 
-    A document that gives only its first words has these as its text, joined
-    by blanks. Documents that give nothing are left out. Repeated rows share
-    evenly what they give.
+    Texts are never cut: the document at the end of a source's budget enters
+    whole or not at all, whichever is nearer to the target. Documents that give
+    nothing, null and empty texts among them, are left out. Of repeated rows so
+    many are taken, drawn by a hash, that together they give their share.
     """
     shares = (mixed_rows(docs, quality, seed, weights, most)
-              .groupBy(F.struct("doc_id", "text_key").alias("key"))
-              .agg(F.first("size").alias("size"),
-                   F.floor(F.sum("taken") / F.count("*")).alias("taken")).where("taken > 0"))
-    rows = docs.select(F.struct("*").alias("doc"),
+              .where("size > 0").groupBy(F.struct("doc_id", "text_key").alias("key"))
+              .agg(F.first("size").alias("size"), F.count("*").alias("copies"),
+                   (F.sum("taken") / F.sum("size")).alias("times")).where("times > 0"))
+    rows = docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"),
                        F.struct("doc_id", F.xxhash64("text").alias("text_key")).alias("key"))
-    taken = rows.join(shares, on="key").select("doc", "size", "taken", F.explode(F.sequence(
-        F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))).alias("mix_epoch"))
-    words = F.least("size", F.col("taken") - (F.col("mix_epoch") - 1) * F.col("size"))
-    first_words = F.array_join(F.slice(F.regexp_extract_all(
-        "doc.text", F.lit(WORD), F.lit(0)), F.lit(1), words.cast("int")), " ")
-    text = F.when(words < F.col("size"), first_words).otherwise(F.col("doc.text"))
+    upwards = F.when(F.col("copies") == 1, 0.5).otherwise(unit_hash(seed, F.col("row")))
+    epochs = F.floor(F.col("times") + upwards).cast("int")
+    taken = rows.join(shares, on="key").where(epochs > 0).select(
+        "doc", F.explode(F.sequence(F.lit(1), epochs)).alias("mix_epoch"), F.col("size").alias("mix_words"))
     own = [c for c in docs.columns if c.lower() not in ("mix_epoch", "mix_words")]
-    return taken.select(*[text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in own],
-                        "mix_epoch", words.alias("mix_words"))
+    return taken.select(*[F.col("doc")[c].alias(c) for c in own], "mix_epoch", "mix_words")
 
 
 def mixed_rows(docs: DataFrame, quality: DataFrame | None, seed: int,

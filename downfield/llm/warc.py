@@ -9,6 +9,7 @@ that its first byte lies in.
 from __future__ import annotations
 
 import hashlib
+import math
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -24,6 +25,7 @@ from downfield.session import run_dir
 MAGIC = b"\x1f\x8b\x08"
 LEAST_REVISIT_BYTES = 1000
 SPLIT_BYTES = 8 << 20
+TASK_BYTES = 128 << 20      # what one task reads of large archives
 READ_BYTES = 1 << 16
 FILE_BYTES = 256 << 20
 BROADCAST_ROWS = 1_000_000
@@ -117,7 +119,10 @@ def read_archives(files: DataFrame, split_bytes: int = SPLIT_BYTES,
         F.lit(0).cast("long"), F.greatest(F.col("bytes") - 1, F.lit(0)),
         F.lit(split_bytes).cast("long"))).alias("start"))
         .withColumn("end", F.least("bytes", F.col("start") + split_bytes)))
-    return splits.repartition("path", "start").mapInPandas(
+    # A row stands for megabytes, so the tasks are counted by bytes, not rows.
+    size = files.agg(F.coalesce(F.sum("bytes"), F.lit(0))).first()[0]
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, math.ceil(size / TASK_BYTES))
+    return splits.repartition(tasks).mapInPandas(
         lambda batches: _read(batches, payloads), RECORD)
 
 

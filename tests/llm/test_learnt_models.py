@@ -35,6 +35,8 @@ def test_languages(spark):
     found = [r.f.lang_pred for r in
              df.select(language_id.identify(F.col("text"), model).alias("f")).collect()]
     assert found == ["und", "und", "und", "a", "a", "a"]
+    signs = df.limit(1).select(language_id.identify(F.lit("½ ² Ⅷ"), model).alias("f")).first()
+    assert signs.f.lang_pred == "und" and language_id.words("a½b") == ["▁a", "▁b"]
 
 
 def test_text_scores_of_odd_rows(spark):
@@ -80,6 +82,14 @@ def test_words_sum_over_all_segmentations():
         return sum(pieces[word[:i]][language] * total(word[i:], language)
                    for i in range(1, len(word) + 1) if word[:i] in pieces)
 
+    long_word = "▁" + "aab" * 30
+    sums = np.zeros((len(long_word) + 1, 2))
+    sums[0] = 1
+    for end in range(1, len(long_word) + 1):
+        for size in (1, 2):
+            sums[end] += sums[end - size] * pieces.get(long_word[max(0, end - size):end], 0) if end >= size else 0
+    one = language_id._WordScores(model).log_probabilities(["▁a", long_word])
+    assert np.allclose(one[1], np.log(sums[-1]))
     words = ["▁a", "▁abab", "▁b", "▁aab"]
     found = np.exp(language_id._WordScores(model).log_probabilities([*words, "▁é"]))
     assert np.allclose(found[:-1], [[total(w, 0), total(w, 1)] for w in words])

@@ -4,8 +4,10 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
+from downfield.llm import near_duplicates as near_duplicates_module
 from downfield.llm.common import stored
 from downfield.llm.near_duplicates import TOKENS, _children, near_duplicates
 from downfield.llm.queries import duplicate_documents
@@ -112,3 +114,30 @@ def test_odd_rows(spark):
     orphan = spark.createDataFrame([(None, "a b c")], "doc_id long, text string")
     assert result(near_duplicates(orphan)) == [(None, 1, None, True)]
     assert near_duplicates(df.limit(0)).count() == 0
+
+
+def test_groups_larger_than_a_slice(monkeypatch):
+    """Full sets are compared slice by slice, with the links of brute force."""
+    monkeypatch.setattr(near_duplicates_module, "SLICE_SHINGLES", 50)
+    rng = np.random.default_rng(2)
+    sets = []
+    for i in range(60):
+        base = np.arange(40, dtype=np.uint64) + np.uint64(1000 * (i % 7))
+        base[rng.integers(0, 40, i % 9)] = rng.integers(1 << 40, 1 << 50, i % 9)
+        sets.append(np.unique(np.append(base, np.arange(60000, 60000 + 90 * (i == 5), dtype=np.uint64))))
+    frame = pd.DataFrame({"group": 1, "class": range(60), "shingles": [s.tobytes() for s in sets]})
+    links = pd.concat(near_duplicates_module._compare([frame.iloc[:11], frame.iloc[11:]], 75))
+    expected, found = list(range(60)), list(range(60))
+
+    def merge(label, a, b):
+        old, new = max(label[a], label[b]), min(label[a], label[b])
+        label[:] = [new if x == old else x for x in label]
+
+    for i in range(60):
+        for j in range(i):
+            common = len(np.intersect1d(sets[i], sets[j]))
+            if 100 * common >= 75 * (len(sets[i]) + len(sets[j]) - common):
+                merge(expected, i, j)
+    for a, b in links.itertuples(index=False):
+        merge(found, a, b)
+    assert found == expected and 7 < len(set(found)) < 60

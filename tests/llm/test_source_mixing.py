@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from downfield.llm.queries import source_mix
-from downfield.llm.source_mixing import mix
+from downfield.llm.source_mixing import mix, mixture
 from tests.conftest import tables_dir
 
 
@@ -71,3 +71,20 @@ def test_heavier_documents_come_first(spark):
     rows = mix(df, weights).where("source_size > target").collect()
     heavy = sum(r.taken for r in rows if r.doc_id % 2 == 0)
     assert heavy > 1.5 * sum(r.taken for r in rows if r.doc_id % 2)
+
+
+def test_mixture_holds_whole_texts_near_the_targets(spark):
+    """Sources of repeated and of distinct rows; each document has 10 words in
+    lines of its own."""
+    line = F.concat_ws("\n", *[F.concat(F.lit(f"w{i} "), F.col("id").cast("string")) for i in range(5)])
+    df = spark.range(3000).select(
+        F.when(F.col("id") < 1000, 7).otherwise(F.col("id")).alias("doc_id"), "id",
+        F.when(F.col("id") < 1000, F.lit("one\n" * 10)).otherwise(line).alias("text"),
+        (F.col("id") / 1000).cast("int").cast("string").alias("source"))
+    mixed = mixture(df).cache()
+    texts = {r.id: r.text for r in df.collect()}
+    assert all(r.text == texts[r.id] for r in mixed.collect())
+    targets = {r.source: r.target for r in mix(df).join(df.select("doc_id", "source"), on="doc_id")
+               .select("source", "target").distinct().collect()}
+    for r in mixed.groupBy("source").agg(F.sum("mix_words").alias("words")).collect():
+        assert abs(r.words - targets[r.source]) < (0.1 * targets[r.source] if r.source == "0" else 10)

@@ -3,6 +3,8 @@
 import hashlib
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from downfield.llm.queries import archived_pages
 from downfield.llm.warc import read_archives, with_originals, write_archives
 from tests.conftest import tables_dir
@@ -48,6 +50,15 @@ def test_round_trip_through_small_splits(spark):
     assert read_archives(write_archives(df.limit(0))).count() == 0
 
 
+def test_splits_are_read_by_many_tasks(spark):
+    """Even one archive is not left to a single task."""
+    df = spark.range(2000).select(F.col("id").alias("page_id"), F.lit("u").alias("url"),
+                                  F.sha2(F.col("id").cast("string"), 512).alias("html")).coalesce(1)
+    records = read_archives(write_archives(df), split_bytes=20_000)
+    tasks = records.groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) >= 4 and sum(t["count"] for t in tasks) == 2000
+
+
 def test_pages_without_id_and_repeated_rows(spark):
     df = spark.createDataFrame([(None, None, "x" * 2000), (4, "u", "x" * 2000), (4, "u", "x" * 2000)],
                                "page_id long, url string, html string")
