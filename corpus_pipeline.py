@@ -2,6 +2,9 @@
 
 Each stage takes (spark, docs, tables_dir) and returns the documents it
 leaves, with the columns it got; the last one returns the mixed corpus.
+Null and empty texts have no recognisable language and leave first. Repeated
+rows are near-duplicates of each other, so one of them stays. Without documents
+every stage returns an empty table.
 """
 
 from __future__ import annotations
