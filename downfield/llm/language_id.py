@@ -107,7 +107,8 @@ def identify(text: Column, model: PieceModel) -> Column:
                      for row in scores.best(texts[some])]
             yield pd.DataFrame(found, columns=["lang_pred", "score"])
 
-    return predict(text)
+    # Spark repeats other functions wherever their result is used or filtered.
+    return predict.asNondeterministic()(text)
 
 
 def _count_words(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
