@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from downfield.session import run_dir
 
+WHITE_SPACE = r"[\x20\x09-\x0D]+"
+
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -27,6 +29,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def split_words(text: Column, separators: str = WHITE_SPACE) -> Column:
+    """Array of the words between runs of separators; empty for null. Matching
+    the words themselves takes time with the square of a text's length."""
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), separators), "")
+
+
 def fold(doc_id: Column, folds: int) -> Column:
     """Stable fold number of a document: crc32 of its id as text, modulo
     ``folds``. A null id counts as an empty text."""

@@ -15,17 +15,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from downfield.llm.common import join_checked, stored
+from downfield.llm.common import join_checked, split_words, stored
 
-# A word: letters and digits; every character beyond ASCII counts as a letter.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Between words: all of ASCII but letters and digits.
+SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BROADCAST_ROWS = 500_000
 TOKENS_AT_ONCE = 20_000     # tokens looked up in one reading of the texts
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0))
+    return split_words(text, SEPARATORS)
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -49,7 +49,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Dat
     items = F.coalesce("items", F.array())
     return join_checked(
         docs.select("doc_id", F.xxhash64("text").alias("text_key"),
-                    F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long").alias("n_words")),
+                    F.size(_words(F.col("text"))).cast("long").alias("n_words")),
         texts, "text_key", "left", texts.count(), BROADCAST_ROWS
     ).select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
              F.size(items).cast("long").alias("n_items"),

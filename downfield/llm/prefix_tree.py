@@ -22,9 +22,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from downfield.llm.common import stored
+from downfield.llm.common import split_words, stored
 
-WORD = r"[^\x20\x09-\x0D]+"
 MANY_CHILDREN = 100_000     # parents with more are sent to their children, not shuffled
 IDS_TOGETHER = 50_000       # conversation ids joined into one text before hashing
 
@@ -91,7 +90,7 @@ def _steps(turns: DataFrame) -> DataFrame:
         F.coalesce("text", F.lit("")).alias("text")
     ).select("conv_id", "turn", "role", F.xxhash64(F.lit(1), "role", "text").alias("a"),
              F.xxhash64(F.lit(2), "text", "role").alias("b"),
-             F.regexp_count("text", F.lit(WORD)).cast("long").alias("words"))
+             F.size(split_words(F.col("text"))).cast("long").alias("words"))
     order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_first("turn"), "role", "a", "b")
     placed = hashed.select(
         "conv_id", "words", "turn", "role", "a", "b",

@@ -11,16 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from downfield.llm.common import join_checked, stored, unit_hash
+from downfield.llm.common import join_checked, split_words, stored, unit_hash
 
-WORD = r"[^\x20\x09-\x0D]+"
 BUCKET_ROWS = 20_000
 BROADCAST_ROWS = 100_000
 
 
 def text_size(text: Column) -> Column:
     """Number of words of a text; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+    return F.size(split_words(text)).cast("long")
 
 
 def source_targets(sources: DataFrame, weights: tuple[float, ...], most: float) -> DataFrame:
