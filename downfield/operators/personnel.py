@@ -15,6 +15,10 @@ from downfield.functions.columns import KEY
 from downfield.operators.tendencies import mean_finite, mean_of, pass_ratio
 
 
+PERSONNEL = ["offense_personnel", "defense_personnel", "defenders_in_box",
+             "defense_coverage_type"]
+
+
 def _personnel(participation: DataFrame, cols: list[str]) -> DataFrame:
     return participation.select(F.col("nflverse_game_id").alias("game_id"), "play_id", *cols)
 
@@ -25,10 +29,8 @@ def with_personnel(current: DataFrame, participation: DataFrame, cols: list[str]
 
 
 def plays_with_personnel(current: DataFrame, participation: DataFrame) -> DataFrame:
-    cols = ["offense_personnel", "defense_personnel", "defenders_in_box",
-            "defense_coverage_type"]
-    return with_personnel(current.select(*KEY, "play_type", "posteam"), participation, cols) \
-        .select(*KEY, "play_type", "posteam", *cols)
+    return with_personnel(current.select(*KEY, "play_type", "posteam"), participation, PERSONNEL) \
+        .select(*KEY, "play_type", "posteam", *PERSONNEL)
 
 
 def box_count_run_yards(current: DataFrame, participation: DataFrame) -> DataFrame:

@@ -5,11 +5,13 @@ from __future__ import annotations
 import hashlib
 import logging
 import posixpath
+from concurrent.futures import ThreadPoolExecutor
+from statistics import fmean
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +28,8 @@ from downfield.sources import tables
 
 log = logging.getLogger("downfield")
 
+FITS_AT_ONCE = 4
+
 
 def _run_pass(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.plays(spark, tables_dir).filter(X.is_run_or_pass())
@@ -275,18 +279,13 @@ def select_model_by_game_folds(spark: SparkSession, tables_dir: str, folds: int
         ("random_forest", rf, ParamGridBuilder().addGrid(rf.maxDepth, [5, 10]).build()),
         ("logistic_regression", lr, ParamGridBuilder().addGrid(lr.regParam, [0.0, 0.01]).build()),
     ]:
-        cv = CrossValidator(estimator=est, estimatorParamMaps=grid, evaluator=auc,
-                            foldCol="_fold", seed=seed)
-        m = cv.fit(data)
-        for params, metric in zip(grid, m.avgMetrics):
-            results.append(("play_call", name, _describe(params), float(metric), "areaUnderROC"))
+        for params, metric in zip(grid, _fold_metrics(data, folds, est, grid, auc)):
+            results.append(("play_call", name, _describe(params), metric, "areaUnderROC"))
     lin = PC.linear_regression().setFeaturesCol("features_all").setLabelCol("_y")
     rmse = RegressionEvaluator(labelCol="_y", metricName="rmse")
     grid = ParamGridBuilder().addGrid(lin.regParam, [0.0, 0.1, 1.0]).build()
-    m = CrossValidator(estimator=lin, estimatorParamMaps=grid, evaluator=rmse,
-                       foldCol="_fold", seed=seed).fit(data)
-    for params, metric in zip(grid, m.avgMetrics):
-        results.append(("yards", "linear_regression", _describe(params), float(metric), "rmse"))
+    for params, metric in zip(grid, _fold_metrics(data, folds, lin, grid, rmse)):
+        results.append(("yards", "linear_regression", _describe(params), metric, "rmse"))
 
     table = spark.createDataFrame(results, "task string, model string, params string, "
                                            "metric double, metric_name string")
@@ -295,6 +294,20 @@ def select_model_by_game_folds(spark: SparkSession, tables_dir: str, folds: int
     return table.withColumn("chosen", F.row_number().over(w) == 1)
 
 
+def _fold_metrics(data: DataFrame, folds: int, estimator, grid: list[dict],
+                  evaluator) -> list[float]:
+    """Mean metric of every parameter set over the folds, several fits at a
+    time. Only the comparison is wanted, so nothing is fitted on all rows."""
+    def measure(case: tuple[dict, int]) -> float:
+        params, fold = case
+        model = estimator.fit(data.filter(F.col("_fold") != fold), params)
+        return float(evaluator.evaluate(model.transform(data.filter(F.col("_fold") == fold))))
+
+    with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
+        metrics = list(pool.map(measure, [(p, fold) for p in grid for fold in range(folds)]))
+    return [fmean(metrics[i:i + folds]) for i in range(0, len(metrics), folds)]
+
+
 def _describe(params: dict) -> str:
     return ", ".join(f"{p.name}={v}" for p, v in sorted(params.items(), key=lambda x: x[0].name))
 

@@ -8,16 +8,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from downfield.functions.columns import KEY
-from downfield.operators import quality
+from downfield.operators import profile, quality
 from downfield.operators.current import current_plays
-from downfield.session import run_dir
+from downfield.session import dataset_dir, run_dir
 from downfield.sources import tables
+from downfield.sources.partitioned import exists
 
 
 def column_null_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.column_null_report(tables.plays(spark, tables_dir))
 
 
+def profile_play_feed(spark: SparkSession, tables_dir: str,
+                      profile_dir: str | None = None) -> DataFrame:
+    """Rows, nulls, NaN values and estimated distinct values of every column of
+    the play feed, kept up to date file by file.
+
+    Profiles of single files are kept under ``profile_dir``. A run profiles only
+    the files that have none yet and returns the sum over all present files.
+    """
+    store = profile_dir or posixpath.join(dataset_dir(spark, "profiles", tables_dir), "plays")
+    files = profile.files_of(spark, tables.table_path(tables_dir, "plays"))
+    new = files
+    if exists(spark, store):
+        new = files.join(spark.read.parquet(store), on=profile.FILE, how="left_anti")
+    paths = [r.file_path for r in new.collect()]
+    if paths:
+        # Spark skips whole files by this condition before it opens them.
+        rows = tables.plays(spark, tables_dir).where(F.col("_metadata.file_path").isin(paths))
+        profile.file_profiles(rows).write.mode("append").parquet(store)
+    return profile.merged_profile(spark.read.parquet(store), files)
+
+
 def duplicate_play_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.duplicate_play_keys(tables.plays(spark, tables_dir))
 
