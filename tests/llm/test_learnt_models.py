@@ -1,13 +1,17 @@
 """Learnt models on held-out documents, and their results for odd rows."""
 
+import math
 import random
+import zlib
+from collections import Counter
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from downfield.llm import context_mixing, language_id, toxicity
 from downfield.llm.common import table
-from downfield.llm.queries import document_languages, document_toxicity
+from downfield.llm.queries import document_languages, document_toxicity, text_scores
 from tests.conftest import tables_dir
 
 ODD = [(1, None), (2, ""), (3, "12 34 !?"), (None, "the " * 20_000), (4, "x" * 100_000), (4, "Été")]
@@ -47,6 +51,56 @@ def test_text_scores_of_odd_rows(spark):
     assert context_mixing.score_texts(df.limit(0), F.lit(True)).count() == 0
 
 
+def test_text_scores_count_tokens_exactly(spark):
+    """Counts and unigram scores against Python's own."""
+    for name in ("sf0.001", "odd"):
+        docs = [(r.doc_id, (r.text or "").encode().lower().split() + [None], zlib.crc32(str(r.doc_id).encode()) % 5 != 1)
+                for r in table(spark, tables_dir(name), "documents").collect() if r.doc_id is not None]
+        seen = Counter(t for _, tokens, training in docs for t in tokens if training)
+        total = sum(seen.values())
+        expected = sorted((doc_id, not training, len(tokens), sum(seen[t] > 0 for t in tokens), total,
+                           round(sum(math.log10((seen[t] + 0.5) / (total + 0.5 * (len(seen) + 1))) for t in tokens), 4))
+                          for doc_id, tokens, training in docs)
+        rows = text_scores(spark, tables_dir(name)).where("doc_id is not null").collect()
+        assert sorted((r.doc_id, r.held_out, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 4))
+                      for r in rows) == expected
+
+
+def test_text_scores_depend_on_the_order_of_words(spark):
+    """Made-up sentences of a fixed pattern, and their words in reverse."""
+    rng = random.Random(4)
+    parts = [["the", "a"], ["red", "old", "big"], ["cat", "dog", "bird"], ["sees", "likes"], ["it", "her"]]
+    texts = [" ".join(rng.choice(p) for _ in range(8) for p in parts) for _ in range(400)]
+    texts += [" ".join(reversed(t.split())) for t in texts[300:]]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: r.score for r in context_mixing.score_texts(df, F.col("doc_id") < 300).collect()}
+    assert all(rows[i] > rows[i + 100] + 5 for i in range(300, 400))
+
+
+def test_text_scores_beat_word_frequencies(spark):
+    """On held-out documents of the largest tables, where few words are new."""
+    sums = text_scores(spark, tables_dir("sf0.1")).where("held_out").agg(
+        F.sum("score"), F.sum("base_score")).first()
+    assert sums[0] > 0.98 * sums[1]
+
+
+def test_word_tree_without_other_contexts_gives_frequencies():
+    """The forks below a word's first bits multiply to its share, whether its
+    part of the tree is cut or not."""
+    rng = np.random.default_rng(5)
+    words = np.sort(rng.integers(0, 1 << 63, 3000, dtype=np.uint64) * np.uint64(2) & ~np.uint64(7))
+    counts = rng.integers(1, 50, (3000, 1)).astype(float)
+    first = np.bincount((words >> np.uint64(56)).astype(int), counts[:, 0], 256)
+    for depth in (8, 10):
+        cuts = (words >> np.uint64(64 - depth)).astype(np.int64)
+        tops = np.append(0, np.bincount(cuts, counts[:, 0], 1 << depth).cumsum())[:, None]
+        share = np.ones(3000)
+        frame = pd.DataFrame({"word": words.view(np.int64), "cut": cuts})
+        for own, bit, zeros, ones in context_mixing._forks(frame, counts, tops, depth):
+            share[own] *= (np.where(bit == 1, ones[:, 0], zeros[:, 0]) / (zeros + ones)[:, 0])
+        assert np.allclose(share, counts[:, 0] / first[(words >> np.uint64(56)).astype(int)])
+
+
 def test_text_scores_know_rare_words_of_a_large_vocabulary(spark, monkeypatch):
     """Words seen a few times are told apart from each other among 60,000."""
     monkeypatch.setattr(context_mixing, "CLASSES", 1)  # all texts are of one kind
