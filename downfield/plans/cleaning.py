@@ -32,18 +32,20 @@ def clean_decision_plays(spark: SparkSession, tables_dir: str,
 def clean_situation_plays(spark: SparkSession, tables_dir: str,
                           out_dir: str | None = None) -> DataFrame:
     """The 16 situation columns with incomplete rows dropped, written to the
-    output folder. The row counts before and after, taken by the same pass,
-    are logged and kept beside the table in ``counts``."""
-    rows, counts = cleaning.counted_situations(tables.plays(spark, tables_dir))
+    output folder. The row counts before and after are logged and kept beside
+    the table in ``counts``; counting whole Parquet tables reads no column."""
+    plays = tables.plays(spark, tables_dir)
+    rows = cleaning.clean_situations(plays)
     target = out_dir or run_dir(spark, "clean_situation_plays")
     rows.write.parquet(posixpath.join(target, "plays"))
-    found = counts.get
+    kept = spark.read.schema(rows.schema).parquet(posixpath.join(target, "plays"))
+    before, after = plays.count(), kept.count()
     log.info("situation cleaning: %d rows before, %d after, %d columns",
-             found["before"], found["after"], len(rows.columns))
-    spark.createDataFrame([(found["before"], found["after"], len(rows.columns))],
+             before, after, len(rows.columns))
+    spark.createDataFrame([(before, after, len(rows.columns))],
                           "before bigint, after bigint, columns int") \
         .write.json(posixpath.join(target, "counts"))
-    return spark.read.schema(rows.schema).parquet(posixpath.join(target, "plays"))
+    return kept
 
 
 def run_outcome_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
