@@ -103,3 +103,47 @@ def _with_shrunken_mean(stats: DataFrame, out: str, plays: str, mean: str,
             .withColumn(out, F.when(n > 0, F.when((others > 0) & (F.col("_spread") > 0), drawn)
                                     .otherwise(F.col("_centre"))))
             .drop("_n", "_calls", "_squares", "_within", "_centre", "_noise", "_spread"))
+
+
+def backtest_recommended_calls(current: DataFrame, k: int = 3, min_plays: int = 20) -> DataFrame:
+    """Per season but the first, what plays gained that followed the top ``k``
+    calls of all earlier seasons, and what other plays gained.
+
+    ``gain`` compares plays of the same down, distance bucket and field zone.
+    Plays are summed up per season, bucket and call in one pass; all else,
+    earlier seasons included, works on these few sums.
+    """
+    sums = (current.select("season", "down", "ydstogo", "yardline_100", "yards_gained",
+                           X.distance_bucket().alias("distance_bucket"),
+                           X.field_zone().alias("field_zone"), X.play_call().alias("call"))
+            .dropna(subset=["call", "down", "ydstogo", "yardline_100", "yards_gained"])
+            .groupBy("season", *BUCKET, "call")
+            .agg(F.count("*").alias("plays"), F.sum("yards_gained").alias("yards")))
+    season_bucket = ["season", *BUCKET]
+    last = F.max("season").over(Window.partitionBy(*BUCKET))
+    best = Window.partitionBy(*season_bucket).orderBy(F.desc("_mean"), "call")
+    recommended = (sums.withColumn("_last", last).filter(F.col("season") < F.col("_last"))
+                   .withColumn("season", F.explode(F.sequence(F.col("season") + 1, F.col("_last"))))
+                   .groupBy(*season_bucket, "call")
+                   .agg(F.sum("plays").alias("_plays"), (F.sum("yards") / F.sum("plays")).alias("_mean"))
+                   .filter(F.col("_plays") >= min_plays)
+                   .withColumn("_rank", F.row_number().over(best)).filter(F.col("_rank") <= k)
+                   .groupBy(*season_bucket).agg(F.collect_set("call").alias("_calls")))
+    follows = F.array_contains("_calls", F.col("call"))
+
+    def total(value: str, among):
+        return F.coalesce(F.sum(F.when(among, F.col(value))), F.lit(0))
+
+    buckets = sums.join(recommended, on=season_bucket, how="left").groupBy(*season_bucket).agg(
+        total("plays", follows).alias("followed"), total("yards", follows).alias("followed_yards"),
+        total("plays", ~follows).alias("other"), total("yards", ~follows).alias("other_yards"))
+    both = (F.col("followed") > 0) & (F.col("other") > 0)
+    expected = F.col("followed") * F.try_divide(F.col("other_yards"), F.col("other"))
+    seasons = buckets.groupBy("season").agg(
+        F.sum("followed").alias("followed_plays"), F.sum("other").alias("other_plays"),
+        F.try_divide(F.sum("followed_yards"), F.sum("followed")).alias("followed_yards"),
+        F.try_divide(F.sum("other_yards"), F.sum("other")).alias("other_yards"),
+        F.try_divide(F.sum(F.when(both, F.col("followed_yards") - expected)),
+                     F.sum(F.when(both, F.col("followed")))).alias("gain"))
+    return (seasons.withColumn("_place", F.row_number().over(Window.orderBy("season")))
+            .filter(F.col("_place") > 1).drop("_place"))

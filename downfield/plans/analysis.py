@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from downfield.operators import (
-    approx, game_flow, labels, personnel, players, ranking, tendencies)
+    approx, fourth_downs, game_flow, labels, personnel, players, ranking, restoring, team_form,
+    tendencies)
 from downfield.operators.current import current_plays
 from downfield.sources import tables
 
@@ -227,3 +228,34 @@ def sample_plays_by_type(spark: SparkSession, tables_dir: str, fraction: float =
 
 def approx_top_calls(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     return approx.approx_top_calls(_current(spark, tables_dir), n)
+
+
+# Advice for requested situations, and how good it is ----------------------------
+
+def team_form_at_request(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both teams' season form as each request could know it, whatever
+    corrections came later."""
+    return team_form.team_form_at_request(tables.situations(spark, tables_dir),
+                                          tables.plays(spark, tables_dir))
+
+
+def advise_fourth_downs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Go for it, punt or kick: the points that followed each choice in similar
+    situations, for every requested fourth down."""
+    options = fourth_downs.fourth_down_options(_current(spark, tables_dir),
+                                               tables.play_results(spark, tables_dir))
+    return fourth_downs.advise_fourth_downs(tables.situations(spark, tables_dir), options)
+
+
+def backtest_recommended_calls(spark: SparkSession, tables_dir: str, k: int = 3,
+                               min_plays: int = 20) -> DataFrame:
+    """Whether calls recommended from earlier seasons gained more than others."""
+    return ranking.backtest_recommended_calls(_current(spark, tables_dir), k, min_plays)
+
+
+# Repair ---------------------------------------------------------------------------
+
+def restore_missing_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Teams, field position, down and distance of every decision play, with
+    missing values filled from the rest of the feed."""
+    return restoring.restore_missing_inputs(_current(spark, tables_dir))
