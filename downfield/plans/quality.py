@@ -7,12 +7,13 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from downfield.functions import expressions as X
 from downfield.functions.columns import KEY
-from downfield.operators import profile, quality
+from downfield.operators import drift, profile, quality
 from downfield.operators.current import current_plays
 from downfield.session import dataset_dir, run_dir
 from downfield.sources import tables
-from downfield.sources.partitioned import exists
+from downfield.sources.partitioned import exists, replace_partitions
 
 
 def column_null_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,6 +41,30 @@ def profile_play_feed(spark: SparkSession, tables_dir: str,
     return profile.merged_profile(spark.read.parquet(store), files)
 
 
+def season_drift_report(spark: SparkSession, tables_dir: str,
+                        profile_dir: str | None = None) -> DataFrame:
+    """How far each season's model inputs and labels have moved from all earlier
+    seasons: a model that learnt from those may need another look.
+
+    Profiles of seasons are kept under ``profile_dir``. A run profiles only the
+    seasons that got deliveries since theirs was made; a game must not change
+    its season.
+    """
+    store = profile_dir or posixpath.join(dataset_dir(spark, "profiles", tables_dir), "seasons")
+    plays = tables.plays(spark, tables_dir)
+    delivered = plays.groupBy("season").agg(F.count("*").alias("deliveries"),
+                                            F.max("feed_ts").alias("last_delivery"))
+    state = delivered.columns
+    new = delivered
+    if exists(spark, store):
+        new = delivered.join(spark.read.parquet(store), on=state, how="left_anti")
+    seasons = [r.season for r in new.collect()]
+    if seasons:
+        rows = current_plays(plays.filter(F.col("season").isin(seasons))).filter(X.is_run_or_pass())
+        replace_partitions(drift.season_profiles(rows).join(delivered, on="season"), store, ["season"])
+    return drift.season_drift(spark.read.parquet(store).join(delivered, on=state, how="left_semi"))
+
+
 def duplicate_play_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.duplicate_play_keys(tables.plays(spark, tables_dir))
 
