@@ -2,22 +2,25 @@
 
 The table holds one row per (game_id, play_id), every play column, and is
 partitioned by season and game_date. Merging a batch of delivered versions
-touches only the partitions of the games in the batch: their rows are read
-(partition pruning), combined with the batch, reduced to the latest version
-per play and written back with dynamic partition overwrite. The merge is
-idempotent and order-free (the greatest feed_ts wins), so re-running a batch
-after a failure, or merging batches in any order, gives the same table.
+touches only the partitions that the plays of the batch are in or move to:
+their rows are read (partition pruning), combined with the batch, reduced to
+the latest version per play and written back with dynamic partition
+overwrite. The merge is idempotent and order-free (the greatest feed_ts wins),
+so re-running a batch after a failure, or merging batches in any order, gives
+the same table.
 """
 
 from __future__ import annotations
 
 import posixpath
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from downfield.functions.columns import KEY
 from downfield.operators.current import current_plays
 from downfield.sources.partitioned import exists, finished_copy, remove, replace_partitions
 
@@ -34,11 +37,15 @@ def read_current(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return _ordered(spark.read.schema(schema).parquet(path), schema)
 
 
-def merge_batch(spark: SparkSession, path: str, batch: DataFrame, staging: str) -> None:
+def merge_batch(spark: SparkSession, path: str, batch: DataFrame, staging: str,
+                derived: dict[str, Callable[[DataFrame], DataFrame]] | None = None) -> None:
     """Merge one batch of delivered play versions into the table at ``path``.
 
+    ``derived`` maps the paths of tables with the same partitions to the functions
+    that make them from current plays; their partitions follow the table's.
+
     ``staging`` is a folder for this batch alone. The new partitions are
-    complete there before the table changes. Replacing partitions is not
+    complete there before any table changes. Replacing partitions is not
     atomic, so a run that stops partway can leave some of them missing; merging
     the batch again then finishes from the staged copy, which has all their
     rows. A merge removes its own copy once the table holds it.
@@ -46,26 +53,51 @@ def merge_batch(spark: SparkSession, path: str, batch: DataFrame, staging: str)
     staged = finished_copy(spark, staging)
     made_here = staged is None
     if made_here:
-        merged = _merged(spark, path, batch)
-        if merged is None:
+        if batch.isEmpty():
             return
         staged = posixpath.join(staging, uuid.uuid4().hex)
-        merged.write.parquet(staged)
-    replace_partitions(spark.read.schema(batch.schema).parquet(staged), path, PARTITIONS)
+        _merged(spark, path, batch).write.parquet(staged)
+    rows = spark.read.schema(batch.schema).parquet(staged)
+    left = _partitions_of(spark, path, rows) - _partitions(rows)
+    for target, make in (derived or {}).items():
+        replace_partitions(make(rows), target, PARTITIONS)
+        _empty(spark, target, left)
+    replace_partitions(rows, path, PARTITIONS)
+    # Last, since a merge that is done again finds these by the plays in them.
+    _empty(spark, path, left)
     if made_here:
         remove(spark, staged)
 
 
-def _merged(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame | None:
-    """All rows of the partitions that ``batch`` touches, once it is merged;
-    None for an empty batch."""
-    parts = batch.select(*PARTITIONS).distinct().collect()
-    if not parts:
-        return None
+def _partitions(rows: DataFrame) -> set[tuple]:
+    return {tuple(r) for r in rows.select(*PARTITIONS).distinct().collect()}
+
+
+def _partitions_of(spark: SparkSession, path: str, plays: DataFrame) -> set[tuple]:
+    """Where the table holds these plays now. A correction can move a game to
+    another day, so this need not be where their new versions belong. Only the
+    table's keys are read."""
+    if not exists(spark, path):
+        return set()
+    held = read_current(spark, path, plays.schema).select(*KEY, *PARTITIONS)
+    return _partitions(held.join(plays.select(*KEY), on=KEY, how="left_semi"))
+
+
+def _merged(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
+    """All rows of the partitions that ``batch`` touches, once it is merged."""
     if not exists(spark, path):
         return current_plays(batch)
-    seasons = sorted({r["season"] for r in parts})
-    dates = sorted({r["game_date"] for r in parts})
+    touched = _partitions(batch) | _partitions_of(spark, path, batch)
+    seasons, dates = (sorted(set(values)) for values in zip(*touched))
     existing = read_current(spark, path, batch.schema).filter(
         F.col("season").isin(seasons) & F.col("game_date").isin(dates))
     return current_plays(existing.unionByName(batch))
+
+
+def _empty(spark: SparkSession, path: str, partitions: set[tuple]) -> None:
+    """Overwrite partitions whose plays have all moved away with no rows."""
+    for values in sorted(partitions):
+        folder = posixpath.join(path, *[f"{c}={v}" for c, v in zip(PARTITIONS, values)])
+        if exists(spark, folder):
+            schema = spark.read.parquet(folder).schema
+            spark.createDataFrame([], schema).write.mode("overwrite").parquet(folder)

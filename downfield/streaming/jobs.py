@@ -7,6 +7,7 @@ can be started again at any time with the same checkpoint folder.
 
 from __future__ import annotations
 
+import json
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,6 @@ from pyspark.sql.types import StructType
 from downfield.functions import expressions as X
 from downfield.models import play_call as PC
 from downfield.sources import current_table
-from downfield.sources.partitioned import replace_partitions
 from downfield.streaming.sources import read_stream
 
 PARTITIONS = current_table.PARTITIONS
@@ -43,15 +43,6 @@ def append_stream(spark: SparkSession, source: str, schema: StructType, target:
          .start(target))
 
 
-def _touched(batch: DataFrame) -> tuple[list, list]:
-    parts = batch.select(*PARTITIONS).distinct().collect()
-    return sorted({r["season"] for r in parts}), sorted({r["game_date"] for r in parts})
-
-
-def _partition_filter(seasons: list, dates: list):
-    return F.col("season").isin(seasons) & F.col("game_date").isin(dates)
-
-
 def scoreboard_from(current: DataFrame) -> DataFrame:
     """Per game: plays, the last play with both scores, and the home and
     away score on it."""
@@ -94,28 +85,23 @@ def maintain_current(spark: SparkSession, source: str, schema: StructType, table
 
     Each micro-batch is merged into the table (latest feed_ts wins; late rows
     are never dropped). Derived tables named in ``derived`` (name -> path,
-    names from ``DERIVED``) are then recomputed for exactly the season and
-    game-date partitions the batch touched, read back from the merged table
-    with partition pruning. Every write replaces whole partitions with a
-    value computed from the merged state, so a replayed batch changes nothing.
+    names from ``DERIVED``) change in exactly the same season and game-date
+    partitions. Every write replaces whole partitions with a value computed
+    from the merged state, so a replayed batch changes nothing.
     """
-    staging = posixpath.join(checkpoint, "_staging")
+    progress = posixpath.join(checkpoint, "progress")
+    follow = {path: DERIVED[name] for name, path in (derived or {}).items()}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        seasons, dates = _touched(batch)
-        if not seasons:
-            return
-        current_table.merge_batch(spark, table, batch, posixpath.join(staging, str(batch_id)))
-        if not derived:
-            return
-        touched = current_table.read_current(spark, table, schema).filter(
-            _partition_filter(seasons, dates))
-        for name, path in derived.items():
-            replace_partitions(DERIVED[name](touched), path, PARTITIONS)
+        # Batches are numbered from 0 again if the progress folder is lost, but
+        # the stream then has a new id and takes no earlier copy for its own.
+        stream_id = json.loads(spark.read.text(posixpath.join(progress, "metadata")).first()[0])["id"]
+        staging = posixpath.join(checkpoint, "_staging", stream_id, str(batch_id))
+        current_table.merge_batch(spark, table, batch, staging, follow)
 
     stream = read_stream(spark, source, schema, max_files_per_trigger)
     _run(stream.writeStream.foreachBatch(handle)
-         .option("checkpointLocation", posixpath.join(checkpoint, "progress"))
+         .option("checkpointLocation", progress)
          .trigger(availableNow=True)
          .start())
 

@@ -194,3 +194,26 @@ def test_validation_splits_requests(spark, scratch_dir):
     everything = {r[0] for r in tables.situations(spark, folder).select("case_id").collect()}
     assert rejected and accepted
     assert rejected.isdisjoint(accepted) and rejected | accepted == everything
+
+
+def test_a_game_that_moves_to_another_day_leaves_its_old_one(spark, scratch_dir):
+    folders = [os.path.join(scratch_dir, f) for f in ("table", "scores", "stage1", "stage2", "stage3")]
+    table, scores, *stages = folders
+    plays = tables.plays(spark, tables_dir("sf0.01")).filter("season = 2019")
+    follow = {scores: jobs.scoreboard_from}
+    current_table.merge_batch(spark, table, plays, stages[0], follow)
+    first, second = [r[0] for r in plays.select("game_id").distinct().orderBy("game_id").take(2)]
+    # Made-up corrections: one game moves as a whole, of another only one play.
+    moved = (plays.withColumn("game_date", F.lit("2019-12-31"))
+             .withColumn("feed_ts", F.expr("feed_ts + INTERVAL 900 DAYS")))
+    one = moved.filter(F.col("game_id") == second).orderBy("play_id").limit(1)
+    batches = [moved.filter(F.col("game_id") == first), one]
+    for batch, stage in zip(batches, stages[1:]):
+        current_table.merge_batch(spark, table, batch, stage, follow)
+    merged = current_table.read_current(spark, table, plays.schema)
+    expected = current_plays(plays.unionByName(batches[0]).unionByName(one))
+    view = [*PLAY_VIEW, "game_date"]
+    assert _rows(merged, view) == _rows(expected, view)
+    assert {r.game_date for r in merged.filter(F.col("game_id") == first).collect()} == {"2019-12-31"}
+    board = ["game_id", "plays", "last_play_id", "home_score", "away_score"]
+    assert _rows(spark.read.parquet(scores), board) == _rows(jobs.scoreboard_from(expected), board)
