@@ -53,12 +53,15 @@ def merge_batch(spark: SparkSession, path: str, batch: DataFrame, staging: str,
     staged = finished_copy(spark, staging)
     made_here = staged is None
     if made_here:
-        if batch.isEmpty():
+        touched = _touched(spark, path, batch)
+        if not touched:
             return
         staged = posixpath.join(staging, uuid.uuid4().hex)
-        _merged(spark, path, batch).write.parquet(staged)
+        _merged(spark, path, batch, touched).write.parquet(staged)
     rows = spark.read.schema(batch.schema).parquet(staged)
-    left = _partitions_of(spark, path, rows) - _partitions(rows)
+    if not made_here:
+        touched = _touched(spark, path, rows)
+    left = touched - _partitions(rows)
     for target, make in (derived or {}).items():
         replace_partitions(make(rows), target, PARTITIONS)
         _empty(spark, target, left)
@@ -73,21 +76,21 @@ def _partitions(rows: DataFrame) -> set[tuple]:
     return {tuple(r) for r in rows.select(*PARTITIONS).distinct().collect()}
 
 
-def _partitions_of(spark: SparkSession, path: str, plays: DataFrame) -> set[tuple]:
-    """Where the table holds these plays now. A correction can move a game to
-    another day, so this need not be where their new versions belong. Only the
-    table's keys are read."""
-    if not exists(spark, path):
-        return set()
-    held = read_current(spark, path, plays.schema).select(*KEY, *PARTITIONS)
-    return _partitions(held.join(plays.select(*KEY), on=KEY, how="left_semi"))
+def _touched(spark: SparkSession, path: str, plays: DataFrame) -> set[tuple]:
+    """Where these plays belong, and where the table holds them now: a correction
+    can move a game to another day. Only the table's keys are read."""
+    places = plays.select(*PARTITIONS)
+    if exists(spark, path):
+        held = read_current(spark, path, plays.schema).select(*KEY, *PARTITIONS)
+        held = held.join(plays.select(*KEY), on=KEY, how="left_semi")
+        places = places.unionByName(held.select(*PARTITIONS))
+    return _partitions(places)
 
 
-def _merged(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
-    """All rows of the partitions that ``batch`` touches, once it is merged."""
+def _merged(spark: SparkSession, path: str, batch: DataFrame, touched: set[tuple]) -> DataFrame:
+    """All rows of the partitions ``touched``, once ``batch`` is merged."""
     if not exists(spark, path):
         return current_plays(batch)
-    touched = _partitions(batch) | _partitions_of(spark, path, batch)
     seasons, dates = (sorted(set(values)) for values in zip(*touched))
     existing = read_current(spark, path, batch.schema).filter(
         F.col("season").isin(seasons) & F.col("game_date").isin(dates))
