@@ -28,7 +28,8 @@ def rate_players(lineups: DataFrame, penalty: float = 100.0) -> DataFrame:
     spark = lineups.sparkSession
     rows = lineups.select(F.col("epa").cast("double").alias("epa"), *SIDES).cache()
     try:
-        n, spread = rows.agg(F.count("*"), F.coalesce(F.stddev("epa"), F.lit(0.0))).first()
+        n, of_all, of_sample = rows.agg(F.count("*"), F.coalesce(F.stddev_pop("epa"), F.lit(0.0)),
+                                        F.coalesce(F.stddev("epa"), F.lit(0.0))).first()
         data, players = rows, []
         for side in SIDES:
             if rows.filter(F.size(side) > 0).isEmpty():
@@ -42,10 +43,12 @@ def rate_players(lineups: DataFrame, penalty: float = 100.0) -> DataFrame:
         vectors = VectorAssembler(inputCols=[c for c in data.columns if c.startswith("_")],
                                   outputCol="players").transform(data)
         # Spark takes the mean of the squared errors, and the penalty in units of
-        # the label's standard deviation.
+        # the label's standard deviation: that of all plays where it solves for few
+        # players in one pass, and the sample's where it goes step by step.
+        solver, spread = ("normal", of_all) if len(players) <= 4096 else ("l-bfgs", of_sample)
         model = LinearRegression(featuresCol="players", labelCol="epa",
                                  regParam=penalty * spread / n,
-                                 elasticNetParam=0.0, standardization=False, solver="l-bfgs",
+                                 elasticNetParam=0.0, standardization=False, solver=solver,
                                  maxIter=1000, tol=1e-12).fit(vectors.select("players", "epa"))
         rated = [(p, side, float(c) * SIDES[side])
                  for (p, side), c in zip(players, model.coefficients.toArray())]
