@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from downfield.operators import (
-    approx, fourth_downs, game_flow, labels, personnel, players, ranking, restoring, team_form,
-    tendencies)
+    approx, fourth_downs, game_flow, labels, personnel, players, ranking, restoring, similar_plays,
+    team_form, tendencies)
 from downfield.operators.current import current_plays
 from downfield.sources import tables
 
@@ -247,6 +247,13 @@ def advise_fourth_downs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fourth_downs.advise_fourth_downs(tables.situations(spark, tables_dir), options)
 
 
+def similar_past_plays(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The past runs and passes most like each requested situation, with the
+    call made and the yards gained."""
+    return similar_plays.similar_past_plays(tables.situations(spark, tables_dir),
+                                            _current(spark, tables_dir), k)
+
+
 def backtest_recommended_calls(spark: SparkSession, tables_dir: str, k: int = 3,
                                min_plays: int = 20) -> DataFrame:
     """Whether calls recommended from earlier seasons gained more than others."""
