@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 RATING_SCHEMA = "player_id string, side string, plays bigint, rating double"
 SIDES = {"offense": 1.0, "defense": -1.0}
+ONE_PASS_PLAYERS = 4096     # up to so many players are solved for directly
 
 
 def rate_players(lineups: DataFrame, penalty: float = 100.0) -> DataFrame:
@@ -45,7 +46,8 @@ def rate_players(lineups: DataFrame, penalty: float = 100.0) -> DataFrame:
         # Spark takes the mean of the squared errors, and the penalty in units of
         # the label's standard deviation: that of all plays where it solves for few
         # players in one pass, and the sample's where it goes step by step.
-        solver, spread = ("normal", of_all) if len(players) <= 4096 else ("l-bfgs", of_sample)
+        few = len(players) <= ONE_PASS_PLAYERS
+        solver, spread = ("normal", of_all) if few else ("l-bfgs", of_sample)
         model = LinearRegression(featuresCol="players", labelCol="epa",
                                  regParam=penalty * spread / n,
                                  elasticNetParam=0.0, standardization=False, solver=solver,

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from downfield.models import player_ratings
 from downfield.models.player_ratings import rate_players
 from downfield.plans import training
 from tests.compare import duckdb_rows
@@ -52,7 +53,9 @@ def test_ratings_solve_the_regression(spark, dataset):
     assert_solved(training.rate_players(spark, folder), lineups)
 
 
-def test_one_sided_equal_and_empty_lineups(spark):
+@pytest.mark.parametrize("one_pass_players", [player_ratings.ONE_PASS_PLAYERS, 0])
+def test_one_sided_equal_and_empty_lineups(spark, monkeypatch, one_pass_players):
+    monkeypatch.setattr(player_ratings, "ONE_PASS_PLAYERS", one_pass_players)
     schema = "epa double, offense array<string>, defense array<string>"
     one_side = [(1.0, ["a", "b"], []), (0.0, ["a"], []), (-2.0, ["b", "c"], [])]
     assert_solved(rate_players(spark.createDataFrame(one_side, schema), 1.0), one_side, 1.0)

@@ -14,7 +14,7 @@ from downfield.functions.columns import DECISION, PLAY_VIEW
 from downfield.operators.current import current_plays
 from downfield.plans import cleaning, loading, quality, streams
 from downfield.sources import current_table, landed_csv, tables
-from downfield.sources.csv_files import read_csv
+from downfield.sources.csv_files import read_csv, write_csv_files
 from downfield.streaming import jobs
 from tests.conftest import tables_dir
 
@@ -69,6 +69,39 @@ def test_export_cleaned_csv_reads_back(spark, scratch_dir):
         assert _rows(back) == _rows(kept)
 
 
+def test_export_goes_on_past_a_file_without_play_columns(spark, scratch_dir):
+    lines = [("in/plays.csv", 1, "down,ydstogo,yardline_100,play_type,other"),
+             ("in/plays.csv", 2, "1,10,75,run,x"), ("in/plays.csv", 3, "1,10,75,no_play,x"),
+             ("in/notes.csv", 1, "author,words"), ("in/notes.csv", 2, "a,b")]
+    spark.createDataFrame(lines, "file_name string, line_no long, line string") \
+        .write.parquet(os.path.join(scratch_dir, "pbp_csv_lines.parquet"))
+    target = os.path.join(scratch_dir, "out")
+    for _ in range(2):
+        out = loading.export_cleaned_csv(spark, scratch_dir, out_dir=target)
+        path = os.path.join(target, "in/plays_cleaned.csv")
+        assert sorted(map(tuple, out.collect())) == [("in/notes.csv", None, 0), ("in/plays.csv", path, 1)]
+        assert read_csv(spark, path).count() == 1
+
+
+def test_one_job_writes_many_csv_files(spark, scratch_dir):
+    """New files are written together; existing ones are overwritten, and files
+    without rows get a header."""
+    rows = spark.createDataFrame([("x", 1, 'a "b", c'), ("x", 2, "d\ne"), ("y", 3, None)],
+                                 "file string, n int, words string")
+    paths = {v: os.path.join(scratch_dir, "a b", f"{v}.csv") for v in "xyz"}
+    spark.sparkContext.setJobGroup("many-files", "")
+    write_csv_files(rows, "file", {v: paths[v] for v in "xy"}, scratch_dir)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("many-files")) == 1
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert os.listdir(scratch_dir) == ["a b"]
+    write_csv_files(rows.filter("n != 1"), "file", paths, scratch_dir)
+    schema = "n int, words string"
+    assert _rows(read_csv(spark, paths["x"], schema)) == _rows(rows.filter("n = 2").drop("file"))
+    assert _rows(read_csv(spark, paths["y"], schema)) == _rows(rows.filter("n = 3").drop("file"))
+    assert read_csv(spark, paths["z"]).columns == ["n", "words"]
+    assert read_csv(spark, paths["z"]).count() == 0
+
+
 def test_clean_decisions_is_idempotent_and_written(spark, scratch_dir):
     folder = tables_dir(SF)
     once = cleaning.clean_decision_plays(spark, folder, out_dir=scratch_dir)
