@@ -63,3 +63,14 @@ def test_one_sided_equal_and_empty_lineups(spark, monkeypatch, one_pass_players)
     assert_solved(rate_players(spark.createDataFrame(equal, schema)), equal)
     for nobody in ([], [(1.0, [], [])]):
         assert rate_players(spark.createDataFrame(nobody, schema)).collect() == []
+
+
+def test_many_players_take_few_passes(spark, monkeypatch):
+    """Some players are on nearly every play, most on a handful."""
+    monkeypatch.setattr(player_ratings, "ONE_PASS_PLAYERS", 0)
+    monkeypatch.setattr(player_ratings, "STEPS", 60)
+    rng = np.random.default_rng(5)
+    lineups = [(float(rng.normal()), *[[f"p{i}" for i in {int(x) for x in 300 * rng.random(11) ** 4}]
+                                       for _ in range(2)]) for _ in range(3000)]
+    schema = "epa double, offense array<string>, defense array<string>"
+    assert_solved(rate_players(spark.createDataFrame(lineups, schema)), lineups)
