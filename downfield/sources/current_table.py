@@ -16,13 +16,13 @@ import posixpath
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from downfield.functions.columns import KEY
-from downfield.operators.current import current_plays
-from downfield.sources.partitioned import exists, finished_copy, remove, replace_partitions
+from downfield.sources.partitioned import exists, finished_copy, remove
+from downfield.sources.partitioned import replace_gathered as replace_partitions
 
 PARTITIONS = ["season", "game_date"]
 
@@ -63,7 +63,7 @@ def merge_batch(spark: SparkSession, path: str, batch: DataFrame, staging: str,
         touched = _touched(spark, path, rows)
     left = touched - _partitions(rows)
     for target, make in (derived or {}).items():
-        replace_partitions(make(rows), target, PARTITIONS)
+        replace_partitions(make(rows).hint("rebalance", *PARTITIONS), target, PARTITIONS)
         _empty(spark, target, left)
     replace_partitions(rows, path, PARTITIONS)
     # Last, since a merge that is done again finds these by the plays in them.
@@ -88,13 +88,29 @@ def _touched(spark: SparkSession, path: str, plays: DataFrame) -> set[tuple]:
 
 
 def _merged(spark: SparkSession, path: str, batch: DataFrame, touched: set[tuple]) -> DataFrame:
-    """All rows of the partitions ``touched``, once ``batch`` is merged."""
-    if not exists(spark, path):
-        return current_plays(batch)
-    seasons, dates = (sorted(set(values)) for values in zip(*touched))
-    existing = read_current(spark, path, batch.schema).filter(
-        F.col("season").isin(seasons) & F.col("game_date").isin(dates))
-    return current_plays(existing.unionByName(batch))
+    """All rows of the partitions ``touched``, once ``batch`` is merged, gathered by
+    partition.
+
+    Whole rows are shuffled once, to their partition, where the latest version of
+    each play is kept. Plays with versions in several partitions are found from
+    the keys alone, and only their latest place counts.
+    """
+    versions = batch
+    if exists(spark, path):
+        seasons, dates = (sorted(set(values)) for values in zip(*touched))
+        versions = read_current(spark, path, batch.schema).filter(
+            F.col("season").isin(seasons) & F.col("game_date").isin(dates)).unionByName(batch)
+    place = F.struct(*PARTITIONS)
+    moved = (versions.groupBy(*KEY)
+             .agg(F.max_by(place, "feed_ts").alias("_place"), F.min(place).alias("_first"),
+                  F.max(place).alias("_last"))
+             .filter(F.col("_first") != F.col("_last")).select(*KEY, "_place"))
+    if not moved.isEmpty():
+        versions = versions.join(moved, on=KEY, how="left").filter(
+            F.col("_place").isNull() | (F.col("_place") == place)).drop("_place")
+    latest = Window.partitionBy(*PARTITIONS, *KEY).orderBy(F.desc("feed_ts"))
+    return (versions.repartition(*PARTITIONS).withColumn("_version", F.row_number().over(latest))
+            .filter(F.col("_version") == 1).drop("_version"))
 
 
 def _empty(spark: SparkSession, path: str, partitions: set[tuple]) -> None:

@@ -42,7 +42,12 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
     that holds an outsized share of the rows instead of sending it to one
     task.
     """
-    (df.hint("rebalance", *partition_by).write.mode("overwrite")
+    replace_gathered(df.hint("rebalance", *partition_by), path, partition_by)
+
+
+def replace_gathered(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """The same for rows that already lie together by partition: no shuffle."""
+    (df.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by)
      .parquet(path))

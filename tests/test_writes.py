@@ -250,3 +250,18 @@ def test_a_game_that_moves_to_another_day_leaves_its_old_one(spark, scratch_dir)
     assert {r.game_date for r in merged.filter(F.col("game_id") == first).collect()} == {"2019-12-31"}
     board = ["game_id", "plays", "last_play_id", "home_score", "away_score"]
     assert _rows(spark.read.parquet(scores), board) == _rows(jobs.scoreboard_from(expected), board)
+
+
+def test_a_merge_gathers_whole_rows_by_partition(spark, scratch_dir):
+    # Made-up versions: 20 days, and every tenth play is later moved to the last one.
+    day = F.concat(F.lit("2019-10-"), F.lpad((F.col("id") % 20 + 10).cast("string"), 2, "0"))
+    plays = spark.range(400).select(
+        F.concat(F.lit("g"), F.col("id") % 40).alias("game_id"), F.col("id").alias("play_id"),
+        F.timestamp_seconds("id").alias("feed_ts"), F.lit(2019).alias("season"), day.alias("game_date"))
+    moved = plays.filter("play_id % 10 = 0").withColumns(
+        {"game_date": F.lit("2019-10-29"), "feed_ts": F.expr("feed_ts + INTERVAL 1 DAY")})
+    batch = plays.unionByName(moved).repartition(8)
+    merged = current_table._merged(spark, os.path.join(scratch_dir, "none"), batch, set())
+    assert _rows(merged) == _rows(current_plays(batch))
+    places = merged.select("game_date", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len(places) == len({r["game_date"] for r in places})
