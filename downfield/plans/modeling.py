@@ -268,6 +268,7 @@ def select_model_by_game_folds(spark: SparkSession, tables_dir: str, folds: int
                                 outputCol="features_all", handleInvalid="keep")
     call_vec = VectorAssembler(inputCols=FE.vector_columns(manifest), outputCol="features",
                                handleInvalid="keep")
+    rows = PC.dealt_out(rows.select(*MODEL_FEATURES, "is_pass", "_fold", "_label", "_y"))
     data = assembled.transform(call_vec.transform(enc.transform(rows)))
     data = data.select("_fold", "_label", "_y", "features", "features_all").checkpoint()
 
@@ -332,7 +333,7 @@ def expected_points_model(spark: SparkSession, tables_dir: str, max_depth: int =
     rf = RandomForestRegressor(featuresCol="features", labelCol="_y", numTrees=50,
                                maxDepth=max_depth, seed=42)
     train = rows.filter(F.col("side") == "train")
-    model = rf.fit(vec.transform(train))
+    model = rf.fit(vec.transform(PC.dealt_out(train)))
     scored = model.transform(vec.transform(rows))
     mean_y = train.agg(F.avg("_y")).first()[0] or 0.0
     err = F.col("_y") - F.col("prediction")

@@ -6,11 +6,13 @@ import math
 from collections import defaultdict
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from downfield.functions import expressions as X
 from downfield.functions.columns import KEY, MODEL_FEATURES
 from downfield.models import features as FE
+from downfield.models import play_call as PC
 from downfield.operators.current import current_plays
 from downfield.plans import analysis, training
 from downfield.sources import tables
@@ -153,3 +155,21 @@ def test_backtest_learns_from_earlier_seasons_only(spark, monkeypatch):
         assert 0.4 < row["accuracy"] < 1
     last = found[max(found)]
     assert last["train_plays"] < 3000 or last["brier"] < last["base_brier"]
+
+
+def test_a_fit_deals_out_rows_that_lie_together(spark, monkeypatch):
+    seen = []
+
+    class Watched(LogisticRegression):
+        def _fit(self, dataset):
+            seen.append(sorted(dataset.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()))
+            return super()._fit(dataset)
+
+    plays = spark.range(2000).coalesce(1).select(
+        F.col("id").alias("down"), F.when(F.col("id") % 3 == 0, "run").otherwise("pass").alias("play_type"))
+    for most in (100, 2000):
+        monkeypatch.setattr(PC, "TASK_ROWS", most)
+        PC.fit_classifier(plays, "play_type", FE.Manifest(("down",), ()), ["pass", "run"], Watched(maxIter=1))
+    dealt, left = seen
+    assert sum(dealt) == 2000 and len(dealt) == 20 and dealt[-1] < 200
+    assert left == [2000]
