@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 from collections import defaultdict
 
 import pytest
@@ -157,6 +158,20 @@ def test_backtest_learns_from_earlier_seasons_only(spark, monkeypatch):
     assert last["train_plays"] < 3000 or last["brier"] < last["base_brier"]
 
 
+def test_many_plays_take_many_tasks_of_the_training_table(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(training, "TASK_PLAYS", 20)
+    known = {"game_id": F.concat(F.lit("g"), F.col("id") % 100), "play_id": F.col("id"),
+             "play_type": F.lit("run"), "season": F.lit(2020), "drive": F.lit(1),
+             "nflverse_game_id": F.concat(F.lit("g"), F.col("id") % 100)}
+    for name in ("plays", "participation"):
+        schema = tables.read_table(spark, tables_dir("sf0.001"), name).schema
+        spark.range(400).select(*[known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name)
+                                  for f in schema]).write.parquet(os.path.join(scratch_dir, f"{name}.parquet"))
+    made = training.build_training_table(spark, scratch_dir)
+    assert made.count() == 400 and made.filter("side = 'test'").count() == 80
+    assert len(made.inputFiles()) > spark.sparkContext.defaultParallelism
+
+
 def test_a_fit_deals_out_rows_that_lie_together(spark, monkeypatch):
     seen = []
 
