@@ -188,3 +188,20 @@ def test_a_fit_deals_out_rows_that_lie_together(spark, monkeypatch):
     dealt, left = seen
     assert sum(dealt) == 2000 and len(dealt) == 20 and dealt[-1] < 200
     assert left == [2000]
+
+
+def test_a_fit_encodes_its_rows_once_and_keeps_its_place_in_the_trees(spark):
+    read = []
+
+    class Watched(LogisticRegression):
+        def _fit(self, dataset):
+            read.append(dataset)
+            assert dataset.storageLevel.useDisk
+            return super()._fit(dataset)
+
+    plays = spark.range(200).select(
+        F.col("id").alias("down"), F.when(F.col("id") % 3 == 0, "run").otherwise("pass").alias("play_type"))
+    trained = PC.fit_classifier(plays, "play_type", FE.Manifest(("down",), ()), ["pass", "run"], Watched(maxIter=1))
+    assert trained.model.transform(plays).count() == 200
+    assert not read[0].storageLevel.useDisk     # nothing stays behind
+    assert PC.forest().getCacheNodeIds()
