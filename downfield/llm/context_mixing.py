@@ -1,25 +1,22 @@
 """Score texts with bit predictors mixed by online logistic regression.
 
 A text is coded as its class (texts are grouped by the letters they use,
-which tells languages apart), then its words and one end token. The code of a
-word is its hash, bit by bit, up to where no other known word shares it, so
-hashing makes a binary tree of all words. Each bit is predicted from several
-contexts, which count how often it was 0 and 1 below the same node: in all
-texts, in texts of the class, and, for the first bits, after words whose hashes
-begin like that of the word before, with and without the class. A logistic
-mixer combines the predictions with one set of weights per gate (how often the
-two narrowest contexts were seen), and an adaptive map corrects its
-probabilities where they are off.
-
-A word that training does not know is announced as such and then spelled with
-counts of letter triples in texts of the class. Half of all possible words share the first bit of
-their hash, and so on, so a spelling that already fits the coded first bits is
-that much likelier.
-
-The tree grows with the text: every distinct word of all training documents
-has a place in it. It is cut below its first bits, so that many tasks share it,
-and every task knows the sums over the parts it does not hold. What lies above
-the cut, and the letter counts, have a fixed size.
+which tells languages apart), then the bytes of its words, each closed by a
+blank, then an end sign, all bit by bit. Each bit is predicted from several
+contexts, which count how often it was 0 and 1 there. For the first byte of a
+word the contexts are the word before and the class; after it, the two letters
+before, the byte before in texts of the class, and the whole word so far, in all
+texts and in those of the class. A logistic mixer combines the predictions with
+one set of weights per gate (how often the two narrowest contexts were seen), and
+an adaptive map corrects its probabilities where they are off.
+
+New words are coded like all others: where they leave the known ones, nothing was
+seen after the word so far, and the mixer has weights of its own for that.
+
+A word costs the same wherever its first byte does, so each distinct word is
+coded once. Sorted words are a tree of their bits. It grows with the text and is
+cut where few enough words begin alike, so that many tasks share it. What lies
+above the cuts, and the letter counts, stay small.
 """
 
 from __future__ import annotations
@@ -33,12 +30,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from downfield.llm.common import stored, unit_hash, whole_groups
-from downfield.llm.shingles import mix, text_slices, word_hashes
+from downfield.llm.common import group_bounds, stored, unit_hash, whole_groups
+from downfield.llm.shingles import text_slices, word_hashes
 
 CLASSES = 8
 CLASS_ROUNDS = 20
-FIRST_BITS = 8               # bits of a word that are predicted from the word before
+FIRST_BITS = 8               # bits of a word that are predicted from the word before: its first byte
 FIRST = 1 << FIRST_BITS
 END = np.uint64(0x5DEECE66D1234568)     # the end token's place among the hashes
 COUNTS = (0.5, 1.5, 3.5, 15.5, 255.5)   # limits between levels of "how often"
@@ -48,8 +45,10 @@ STEPS = 48                   # cells of the adaptive map between -LIMIT and LIMI
 LIMIT = 12.0
 PRIOR = 0.4
 FREQUENT = 1 << 18           # at most so many frequent words are looked up without a join
-GROUP_WORDS = 100_000        # about so many words lie below a cut of the tree
-WORDS, PAIRS, LETTERS, BYTES = range(4)     # what a count belongs to
+GROUP_WORDS = 20_000         # at most so many words lie below a cut of the tree
+TASK_WORDS = 100_000         # about so many words of the tree make a task
+FORKS = 1 << 17              # about so many forks of the tree are looked at together
+WORDS, PAIRS = range(2)      # what a count belongs to
 SYMBOLS = 64
 # White space is 0, letters have a symbol of their own, other bytes share some.
 SYMBOL = np.array([b - 96 if 97 <= b <= 122 else 27 + b % 37 for b in range(256)])
@@ -94,7 +93,8 @@ class Mixer:
 
 def _evidence(zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     often = np.searchsorted(COUNTS, (zeros + ones)[-2:])
-    return np.log((ones + PRIOR) / (zeros + PRIOR)), often[0] * (len(COUNTS) + 1) + often[1]
+    odds = ((ones + PRIOR) / (zeros + PRIOR)).astype(np.float32)    # its logarithm is much faster
+    return np.log(odds).astype(np.float64), often[0] * (len(COUNTS) + 1) + often[1]
 
 
 class Learner:
@@ -117,10 +117,13 @@ class Learner:
         self.counts += np.bincount(cell, weight, len(self.counts))
         one = 1 / (1 + np.exp(-self.learnt.mixed(odds, gate)[0]))
         pull, bend = weight * (bit - one), weight * np.maximum(one * (1 - one), 0.01)
-        for g in np.unique(gate):
-            own = gate == g
-            self.curvature[g] += (odds[:, own] * bend[own]) @ odds[:, own].T
-            self.learnt.weights[g] += np.linalg.solve(self.curvature[g], odds[:, own] @ pull[own])
+        order = np.argsort(gate.astype(np.int8), kind="stable")
+        gate, odds, pull, bend = gate[order], odds[:, order], pull[order], bend[order]
+        bounds = group_bounds(gate)
+        for begin, end in zip(bounds[:-1], bounds[1:]):
+            g, own = gate[begin], odds[:, begin:end]
+            self.curvature[g] += (own * bend[begin:end]) @ own.T
+            self.learnt.weights[g] += np.linalg.solve(self.curvature[g], own @ pull[begin:end])
 
     def sums(self) -> np.ndarray:
         curvature = self.curvature - np.eye(self.curvature.shape[1])
@@ -141,17 +144,13 @@ def _merged(mixer: Mixer, sums: np.ndarray) -> Mixer:
 
 
 @dataclass
-class WordModel:
-    """What every task knows: log10 probabilities of the first bits by class and
-    word before (``pairs``), of letters by class and the two before them, of
-    bytes given their symbol, and of known and unknown words by class."""
+class Letters:
+    """How often a byte came after two letters in all texts, and after a byte in
+    texts of a class. The last axis holds the beginnings of a byte's bits, with a
+    1 before them."""
 
-    classes: TextClasses
-    pairs: np.ndarray
-    letters: np.ndarray
-    bytes: np.ndarray
-    known: np.ndarray
-    unknown: np.ndarray
+    after_two: np.ndarray
+    after_one: np.ndarray
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
@@ -171,38 +170,33 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     classes = _fit_classes(rows)
     columns = [f"c{k}" for k in range(len(classes.shares))]
     counts = stored(
-        rows.where("training").select("text").mapInPandas(
-            lambda batches: _count(batches, classes), "kind int, key long, class int, n long")
-        .groupBy("kind", "key").agg(*[
-            F.coalesce(F.sum(F.when(F.col("class") == k, F.col("n"))), F.lit(0)).alias(c)
-            for k, c in enumerate(columns)]), "text-counts")
-    words = counts.where(F.col("kind") == WORDS).select(
-        F.col("key").alias("word"), *columns, sum(map(F.col, columns)).alias("seen"))
-    distinct, *totals = words.agg(F.count("*"), *[F.coalesce(F.sum(c), F.lit(0)) for c in columns],
-                                  *[F.coalesce(F.sum(F.when(F.col("seen") == 1, F.col(c))), F.lit(0))
-                                    for c in columns]).first()
-    by_class, once = np.array(totals, np.float64).reshape(2, -1)
-    tokens = int(by_class.sum())
-    model = _word_model(counts, classes, by_class, once)
+        rows.select("text", "training").mapInPandas(
+            lambda batches: _count(batches, classes), "kind int, key long, word binary, class int, n long")
+        .groupBy("kind", "key", "word").agg(
+            F.bit_or(F.call_function("shiftleft", F.lit(1), F.col("class"))).alias("used"),
+            *[F.coalesce(F.sum(F.when(F.col("class") == k, F.col("n"))), F.lit(0)).alias(c)
+              for k, c in enumerate(columns)]), "text-counts")
+    words = counts.where(F.col("kind") == WORDS).drop("kind").withColumn("seen", sum(map(F.col, columns)))
+    places, distinct, tokens = words.agg(
+        F.count("*"), F.count_if(F.col("seen") > 0), F.coalesce(F.sum("seen"), F.lit(0))).first()
+    pairs = _pair_scores(_pair_counts(counts, columns))
     frequency = F.log10((F.col("seen") + 0.5) / F.lit(tokens + 0.5 * (distinct + 1)))
-    scored = stored(_word_scores(words, columns, distinct, model).withColumn("base", frequency), "scored-words")
-    top = _most_frequent(scored).toArrow().sort_by("word")
+    scored = stored(_word_scores(words, columns, places).withColumn("base", frequency), "scored-words")
+    top = _most_frequent(scored).toArrow().sort_by("key")
     shared = spark.sparkContext.broadcast((
-        model, top["word"].to_numpy(), top["base"].to_numpy(),
+        classes, pairs, top["key"].to_numpy(), top["base"].to_numpy(),
         top["scores"].combine_chunks().flatten().to_numpy().reshape(-1, len(columns))))
     parts = stored(rows.mapInPandas(
         lambda batches: _score_rows(batches, *shared.value),
-        "row long, doc_id long, training boolean, bytes long, word long, class int, n long,"
-        " known long, base double, score double, spelled double"), "scored-parts")
-    base = F.lit(math.log10(0.5 / (tokens + 0.5 * (distinct + 1))))
-    rare = (parts.where("word is not null").select("row", "word", "class", "spelled")
-            .join(scored.select("word", F.col("base").alias("frequency"), "scores"), on="word", how="left")
-            .select("row", F.col("frequency").isNotNull().cast("long").alias("known"),
-                    F.coalesce("frequency", base).alias("base"),
-                    F.coalesce(F.get("scores", F.col("class")).cast("double"), "spelled").alias("score"),
+        "row long, doc_id long, training boolean, bytes long, key long, class int, n long,"
+        " known long, base double, score double"), "scored-parts")
+    rare = (parts.where("key is not null").select("row", "key", "class")
+            .join(scored.select("key", "seen", "base", "scores"), on="key")
+            .select("row", (F.col("seen") > 0).cast("long").alias("known"), "base",
+                    F.get("scores", F.col("class")).cast("double").alias("score"),
                     *[F.lit(None).cast(t).alias(c) for c, t in (
                         ("doc_id", "long"), ("training", "boolean"), ("bytes", "long"), ("n", "long"))]))
-    whole = parts.where("word is null").drop("word", "class", "spelled").unionByName(rare) \
+    whole = parts.where("key is null").drop("key", "class").unionByName(rare) \
         .groupBy("row").agg(
             F.max("doc_id").alias("doc_id"), F.max("training").alias("training"),
             F.max("n").alias("n_tokens"), F.sum("known").alias("n_known"),
@@ -217,6 +211,7 @@ def _most_frequent(scored: DataFrame) -> DataFrame:
     from a few hundred counts, so no task has to sort the words."""
     step = F.floor(F.log2("seen") * 8)
     least, total = 1000, 0
+    scored = scored.where("seen > 0")
     for r in sorted(scored.groupBy(step.alias("step")).count().collect(), reverse=True):
         total += r["count"]
         if total > FREQUENT:
@@ -305,85 +300,58 @@ def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def _tokens(texts: list[bytes], classes: TextClasses):
-    """Of all tokens: the hash without its last three bits, the first bits of
-    it and of the token before, and the text's class. Then the number of words
-    before each text's end, and the first token of each text."""
+    """Of all tokens: the hash without its last three bits, the first byte, some
+    bits of the hash of the token before, and the text's class. Then the first
+    token of each text, and the bytes of all tokens with each one's bounds."""
     words, counts = word_hashes(texts)
     ends = np.cumsum(counts)
     tokens = np.insert(words, ends, END) & ~np.uint64(7)
-    first = (tokens >> np.uint64(64 - FIRST_BITS)).astype(np.int64)
+    data = np.frombuffer(b" ".join(texts) + b" \n", np.uint8).copy()
+    space = SYMBOL[data] == 0
+    data[:-1][space[:-1]] = 0x20
+    edges = np.flatnonzero(np.diff(space[:-1], prepend=True))
+    # A word takes the blank behind it along; the end sign is the last byte.
+    begins = np.insert(edges[::2], ends, len(data) - 1)
+    stops = np.insert(edges[1::2] + 1, ends, len(data))
+    hashed = (tokens >> np.uint64(64 - FIRST_BITS)).astype(np.int64)
     # Before a text comes the end of another.
-    before = np.append(int(END) >> 64 - FIRST_BITS, first[:-1])
+    before = np.append(int(END) >> 64 - FIRST_BITS, hashed[:-1])
     group = np.repeat([classes.of(t) for t in texts], counts + 1)
-    return tokens, first, before, group, ends, np.append(0, np.cumsum(counts + 1)[:-1])
-
-
-def _triples(texts: list[bytes], group: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bytes of all texts, each one's symbol after the two before it in the
-    same word, and the class of its text (``group`` has one per text). A blank
-    after a word closes it; other white space is 0."""
-    data = np.frombuffer(b" ".join(texts) + b" ", np.uint8)
-    symbol = SYMBOL[data]
-    last = np.append(0, symbol[:-1])
-    second = np.append([0, 0], symbol)[:len(data)] * (last > 0)
-    return (data, (second * SYMBOLS + last) * SYMBOLS + symbol,
-            np.repeat(group, [len(t) + 1 for t in texts]))
+    return (tokens, data[begins].astype(np.int64), before, group,
+            np.append(0, np.cumsum(counts + 1)[:-1]), data.tobytes(), begins, stops)
 
 
 def _count(batches: Iterable[pd.DataFrame], classes: TextClasses) -> Iterator[pd.DataFrame]:
-    """Counts of words and, summed over the partition, of pairs, letters and bytes."""
-    pairs, letters, bytes_ = (np.zeros(n, np.int64) for n in (
-        FIRST * FIRST * CLASSES, SYMBOLS ** 3 * CLASSES, 256))
-
-    def frame(kind: int, key: np.ndarray, group, n: np.ndarray) -> pd.DataFrame:
-        return pd.DataFrame({"kind": kind, "key": key, "class": group, "n": n})
-
+    """Counts of words and, summed over the partition, of pairs. Words of texts
+    that are not for training come with a count of 0."""
+    pairs = np.zeros(FIRST * FIRST * CLASSES, np.int64)
     for batch in batches:
-        texts = [_lower(t) for t in batch["text"]]
-        for some in text_slices(texts):
-            tokens, first, before, group, _, starts = _tokens(texts[some], classes)
-            found, n = np.unique(tokens | group.astype(np.uint64), return_counts=True)
-            yield frame(WORDS, (found & ~np.uint64(7)).view(np.int64), (found & np.uint64(7)).astype(int), n)
-            pairs += np.bincount((before * FIRST + first) * CLASSES + group, minlength=len(pairs))
-            data, triples, own = _triples(texts[some], group[starts])
-            letters += np.bincount(triples * CLASSES + own, minlength=len(letters))
-            bytes_ += np.bincount(data, minlength=256)
-    for kind, sums, groups in ((PAIRS, pairs, CLASSES), (LETTERS, letters, CLASSES), (BYTES, bytes_, 1)):
-        used = np.flatnonzero(sums)
-        yield frame(kind, used // groups, used % groups, sums[used])
-
-
-def _word_model(counts: DataFrame, classes: TextClasses, by_class: np.ndarray,
-                once: np.ndarray) -> WordModel:
-    """Of fixed size. ``once`` are the tokens by class whose word training saw
-    a single time: without them, it would not know these words."""
-    table = counts.where(F.col("kind") != WORDS).toPandas()
-    kind, key = table["kind"].to_numpy(), table["key"].to_numpy(np.int64)
-    values = table.drop(columns=["kind", "key"]).to_numpy(np.float64)
-    pairs = np.zeros((FIRST * FIRST, len(by_class)))
-    pairs[key[kind == PAIRS]] = values[kind == PAIRS]
-    letters, bytes_ = np.zeros((SYMBOLS ** 3, len(by_class))), np.full(256, 0.5)
-    letters[key[kind == LETTERS]] = values[kind == LETTERS]
-    bytes_[key[kind == BYTES]] += values[kind == BYTES].sum(axis=1)
-
-    letters[0] = 0
-    triples = letters.T.reshape(-1, SYMBOLS, SYMBOLS, SYMBOLS)
-    # Rare contexts lean on wider ones: on all classes, on one letter, on none.
-    chances = 1 / SYMBOLS
-    for seen in (triples.sum(axis=(0, 1)), triples.sum(axis=0), triples):
-        chances = (seen + 4 * chances) / (seen.sum(axis=-1, keepdims=True) + 4)
-    spelling = np.log10(chances).reshape(len(by_class), -1).astype(np.float32)
-    spelling[:, 0] = 0
-    bytes_ /= np.bincount(SYMBOL, bytes_, SYMBOLS)[SYMBOL]
-    bytes_[SYMBOL == 0] = 1
-    unknown = (once + 0.5) / (by_class + 1)
-    return WordModel(classes, _pair_scores(pairs.T.reshape(-1, FIRST, FIRST)), spelling,
-                     np.log10(bytes_), np.log10(1 - unknown),
-                     np.log10(unknown) + FIRST_BITS * math.log10(2))
+        for training, rows in batch.groupby("training"):
+            texts = [_lower(t) for t in rows["text"]]
+            for some in text_slices(texts):
+                tokens, first, before, group, _, data, begins, stops = _tokens(texts[some], classes)
+                found, at, n = np.unique(tokens | group.astype(np.uint64), return_index=True, return_counts=True)
+                yield pd.DataFrame({
+                    "kind": WORDS, "key": (found & ~np.uint64(7)).view(np.int64),
+                    "word": [data[a:b] for a, b in zip(begins[at].tolist(), stops[at].tolist())],
+                    "class": (found & np.uint64(7)).astype(int), "n": n * int(training)})
+                if training:
+                    pairs += np.bincount((before * FIRST + first) * CLASSES + group, minlength=len(pairs))
+    used = np.flatnonzero(pairs)
+    yield pd.DataFrame({"kind": PAIRS, "key": used // CLASSES, "word": None, "class": used % CLASSES,
+                        "n": pairs[used]})
+
+
+def _pair_counts(counts: DataFrame, columns: list[str]) -> np.ndarray:
+    """By class, word before and first byte."""
+    table = counts.where(F.col("kind") == PAIRS).select("key", *columns).toPandas()
+    pairs = np.zeros((FIRST * FIRST, len(columns)))
+    pairs[table["key"].to_numpy(np.int64)] = table[columns].to_numpy(np.float64)
+    return pairs.T.reshape(-1, FIRST, FIRST)
 
 
 def _pair_scores(pairs: np.ndarray) -> np.ndarray:
-    """log10 probability of a word's first bits by class and word before, from
+    """log10 probability of a word's first byte by class and word before, from
     their counts in the same shape."""
     def contexts(level: int) -> np.ndarray:
         own = pairs.reshape(*pairs.shape[:2], 1 << level, 2, -1).sum(axis=-1)
@@ -411,76 +379,183 @@ def _pair_scores(pairs: np.ndarray) -> np.ndarray:
     return scores
 
 
-def _word_scores(words: DataFrame, columns: list[str], distinct: int, model: WordModel) -> DataFrame:
-    """``word``, ``seen`` and ``scores``: by class, the log10 probability of the
-    word once its first bits are known."""
+def _before(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The two letters before each place, as one number, and the byte before.
+    ``data`` holds words with a blank behind each, so the last is one too."""
+    return SYMBOL[data[at - 2]] * SYMBOLS + SYMBOL[data[at - 1]], data[at - 1].astype(np.int64)
+
+
+def _letter_counts(words: DataFrame, columns: list[str]) -> Letters:
+    """Of all bytes but the first of each word."""
+    two = SYMBOLS ** 2 * 256
+
+    def count(batches: Iterable[pd.DataFrame]) -> np.ndarray:
+        sums = np.zeros(two + len(columns) * 256 * 256)
+        for batch in batches:
+            sizes = batch["word"].map(len).to_numpy(np.int64) + 1
+            data = np.frombuffer(b" ".join(batch["word"]) + b" ", np.uint8)
+            inside = np.ones(len(data), bool)
+            inside[np.cumsum(sizes) - 1] = inside[np.cumsum(sizes) - sizes] = False
+            letters, last = (x * 256 + data[inside] for x in _before(data, np.flatnonzero(inside)))
+            seen = np.repeat(batch[columns].to_numpy(np.float64), sizes, axis=0)[inside]
+            sums[:two] += np.bincount(letters, seen.sum(axis=1), two)
+            for k in range(len(columns)):
+                sums[two + k * 65536:][:65536] += np.bincount(last, seen[:, k], 65536)
+        return sums
+
+    sums = _summed(words.where("seen > 0").select("word", *columns), count, two + len(columns) * 65536)
+    tables = []
+    for own in (sums[:two].reshape(-1, 256), sums[two:].reshape(-1, 256)):
+        levels = [own]
+        while levels[0].shape[1] > 1:
+            levels.insert(0, levels[0].reshape(len(own), -1, 2).sum(axis=2))
+        tables.append(np.concatenate([levels[0] * 0, *levels], axis=1).astype(np.float32))
+    return Letters(*tables)
+
+
+def _cuts(words: DataFrame, columns: list[str]) -> tuple[pd.DataFrame, Column]:
+    """The shortest beginnings that at most ``GROUP_WORDS`` words share, sorted,
+    with sums over these words, and the beginning of a word among them."""
+    tables, crowded = [], [[b""]]
+    while crowded[-1]:
+        size = len(crowded)
+        found = words.where(F.substring("word", 1, size - 1).isin(crowded[-1]) if size > 1 else F.lit(True)) \
+            .groupBy(F.substring("word", 1, size).alias("cut")).agg(
+                F.count("*").alias("words"), F.bit_or("used").alias("used"),
+                *[F.sum(c).alias(c) for c in columns]).toPandas()
+        full = found["words"] > GROUP_WORDS
+        tables.append(found[~full])
+        crowded.append([bytes(c) for c in found["cut"][full]])
+    cut = F.substring("word", 1, len(crowded) - 1)
+    for size in range(len(crowded) - 2, 0, -1):
+        own = F.substring("word", 1, size)
+        cut = F.when(own.isin(crowded[size]), cut).otherwise(own)
+    return pd.concat(tables).sort_values("cut", ignore_index=True), cut
+
+
+def _word_scores(words: DataFrame, columns: list[str], places: int) -> DataFrame:
+    """``key``, ``seen`` and ``scores``: by class, the log10 probability of the
+    word once its first byte is known. ``places`` is the number of words."""
     spark = words.sparkSession
-    depth = max(FIRST_BITS, math.ceil(math.log2(max(1, distinct) / GROUP_WORDS)))
-    placed = words.withColumn("cut", F.shiftrightunsigned("word", 64 - depth))
-    found = placed.groupBy("cut").agg(*[F.sum(c).alias(c) for c in columns]).toPandas()
-    sums = np.zeros((1 << depth, len(columns)))
-    sums[found["cut"]] = found[columns]
-    tops = spark.sparkContext.broadcast(np.concatenate([sums[:1] * 0, sums.cumsum(axis=0)]))
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(distinct / (4 * GROUP_WORDS)))
-    tree = placed.repartition(tasks, "cut").sortWithinPartitions("cut", "word")
-    mixer = Mixer.first(2)
+    letters = spark.sparkContext.broadcast(_letter_counts(words, columns))
+    top, cut = _cuts(words, columns)
+    starts = top["cut"].map(lambda c: c[:1])
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(places / TASK_WORDS))
+    tree = words.withColumn("cut", cut).repartition(tasks, "cut").sortWithinPartitions("word")
+
+    def learn(learner: Learner, frame: pd.DataFrame, word: str, shared: pd.Series) -> None:
+        counts = frame[columns].to_numpy(np.float64)
+        for _, zeros, ones, _ in _contexts(frame[word], shared, counts, counts > 0, letters.value):
+            for bit, seen in enumerate((zeros[-1], ones[-1])):
+                own = np.flatnonzero(seen)
+                if len(own):
+                    learner.learn(zeros[:, own], ones[:, own], np.full(len(own), bit), seen[own])
+
+    def score(mixer: Mixer, frame: pd.DataFrame, word: str, shared: pd.Series) -> np.ndarray:
+        counts = frame[columns].to_numpy(np.float64)
+        used = frame["used"].to_numpy(np.int64)[:, None] >> np.arange(len(columns)) & 1 > 0
+        scores = np.zeros(counts.shape)
+        for forks, zeros, ones, at in _contexts(frame[word], shared, counts, used, letters.value):
+            one = mixer.chance_of_one(zeros, ones)
+            both = np.zeros((2, len(forks[0]), len(columns)))
+            both[0][at], both[1][at] = np.log10(1 - one), np.log10(one)
+            passed, fork, bit = forks[5:]
+            for k in range(len(columns)):
+                scores[:, k] += np.bincount(passed, both[bit, fork, k], len(frame))
+        return scores
+
+    mixer = Mixer.first(4)
     for _ in range(MIXER_ROUNDS):
-        def learn(batches: Iterable[pd.DataFrame], known: Mixer = mixer) -> np.ndarray:
+        def learnt(batches: Iterable[pd.DataFrame], known: Mixer = mixer) -> np.ndarray:
             learner = Learner(known)
             for frame in whole_groups(batches, "cut"):
-                counts, again = frame[columns].to_numpy(np.float64), frame["seen"].to_numpy() > 1
-                for own, bit, zeros, ones in _forks(frame, counts, tops.value, depth):
-                    weight = (counts[own] * again[own, None]).ravel()
-                    used = np.flatnonzero(weight)
-                    if len(used):
-                        learner.learn(_both(zeros)[:, used], _both(ones)[:, used],
-                                      np.repeat(bit, len(columns))[used], weight[used])
+                learn(learner, frame, "word", frame["cut"])
             return learner.sums()
 
-        mixer = _merged(mixer, _summed(tree, learn, GATES * (2 * 2 + 2 + 2 * STEPS)))
+        above = Learner(mixer)
+        learn(above, top, "cut", starts)
+        mixer = _merged(mixer, above.sums() + _summed(
+            tree.where("seen > 0"), learnt, GATES * (4 * 4 + 4 + 2 * STEPS)))
+    above = spark.sparkContext.broadcast(dict(zip(top["cut"], score(mixer, top, "cut", starts))))
 
-    def score(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def scored(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in whole_groups(batches, "cut"):
-            scores = np.tile(model.known, (len(frame), 1))
-            for own, bit, zeros, ones in _forks(frame, frame[columns].to_numpy(np.float64),
-                                                tops.value, depth):
-                one = mixer.chance_of_one(_both(zeros), _both(ones)).reshape(zeros.shape)
-                scores[own] += np.log10(np.where(bit[:, None] == 1, one, 1 - one))
-            yield pd.DataFrame({"word": frame["word"], "seen": frame["seen"],
+            scores = score(mixer, frame, "word", frame["cut"]) + np.stack([above.value[c] for c in frame["cut"]])
+            yield pd.DataFrame({"key": frame["key"], "seen": frame["seen"],
                                 "scores": list(scores.astype(np.float32))})
 
-    return tree.mapInPandas(score, "word long, seen long, scores array<float>")
-
-
-def _both(counts: np.ndarray) -> np.ndarray:
-    """Counts of all texts and of the class, for every word and class."""
-    return np.stack([np.repeat(counts.sum(axis=1), counts.shape[1]), counts.ravel()])
-
-
-def _forks(frame: pd.DataFrame, counts: np.ndarray, tops: np.ndarray, depth: int):
-    """The forks in the tree that words pass after their first bits, level by
-    level: places of the words that pass one, their bit there, and how often
-    it was 0 and 1 by class. ``tops`` are running sums over all cuts."""
-    words, cuts = frame["word"].to_numpy(np.int64).view(np.uint64), frame["cut"].to_numpy(np.int64)
-    for level in range(FIRST_BITS, depth):
-        half = 1 << depth - level - 1
-        low = cuts // (2 * half) * (2 * half)
-        yield (np.arange(len(words)), cuts // half & 1, tops[low + half] - tops[low],
-               tops[low + 2 * half] - tops[low + half])
-    sums = np.concatenate([counts[:1] * 0, counts.cumsum(axis=0)])
-    low, high = (np.searchsorted(cuts, cuts, side=side) for side in ("left", "right"))
-    for level in range(depth, 61):
-        own = np.flatnonzero(high - low > 1)
-        if not len(own):
-            break
-        half = np.uint64(1 << 63 - level)
-        bit = (words[own] & half > 0).astype(np.int64)
-        middle = np.searchsorted(words, words[own] & ~(half - np.uint64(1)) | half)
-        yield own, bit, sums[middle] - sums[low[own]], sums[high[own]] - sums[middle]
-        low[own], high[own] = np.where(bit, middle, low[own]), np.where(bit, high[own], middle)
+    return tree.mapInPandas(scored, "key long, seen long, scores array<float>")
 
 
-def _score_rows(batches: Iterable[pd.DataFrame], model: WordModel, words: np.ndarray,
+def _forks(words: list[bytes], shared: np.ndarray):
+    """The forks that sorted words pass in the tree of their bits, behind the
+    beginnings that they share with their neighbours (``shared``).
+
+    Yields, of each fork, the first word below it, the first one there with a 1,
+    the end of these words, where the byte is in the joined words, and which of
+    its bits it is; then, of each word at a fork, the word, the fork and the bit.
+    """
+    if not words:
+        return
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    data = np.frombuffer(b" ".join(words) + b" ", np.uint8)
+    begins = np.cumsum(sizes + 1) - sizes - 1
+    bounds = group_bounds(shared)
+    low, high = (np.repeat(b, np.diff(bounds)) for b in (bounds[:-1], bounds[1:]))
+    depth = np.fromiter(map(len, shared), np.int64, len(words)) * 8
+    own = np.arange(len(words))
+    while len(own := own[high[own] - low[own] > 1]):
+        at, level = begins[own] + (depth[own] >> 3), depth[own] & 7
+        bit = data[at].astype(np.int64) >> 7 - level & 1
+        first = np.flatnonzero(low[own] == own)
+        fork = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(own))))
+        lows, highs = low[own[first]], high[own[first]]
+        middle = highs - np.add.reduceat(bit, first)
+        yield lows, middle, highs, at[first], level[first], own, fork, bit
+        low[own], high[own] = np.where(bit, middle[fork], lows[fork]), np.where(bit, highs[fork], middle[fork])
+        depth[own] += 1
+    # From here on every word is alone.
+    ends = np.cumsum(sizes * 8 - depth)
+    for begin in range(0, int(ends[-1]), FORKS):
+        place = np.arange(begin, min(begin + FORKS, ends[-1]))
+        own = np.searchsorted(ends, place, side="right")
+        behind = sizes[own] * 8 - (ends[own] - place)
+        at, level = begins[own] + (behind >> 3), behind & 7
+        bit = data[at].astype(np.int64) >> 7 - level & 1
+        yield own, own + 1 - bit, own + 1, at, level, own, place - begin, bit
+
+
+def _gathered(levels):
+    """Forks of several levels together, since most levels have few."""
+    held, forks, passes = [], 0, 0
+    for level in levels:
+        held.append((*level[:6], level[6] + forks, level[7]))
+        forks, passes = forks + len(level[0]), passes + len(level[5])
+        if passes >= FORKS:
+            yield tuple(map(np.concatenate, zip(*held)))
+            held, forks, passes = [], 0, 0
+    if held:
+        yield tuple(map(np.concatenate, zip(*held)))
+
+
+def _contexts(words: pd.Series, shared: pd.Series, counts: np.ndarray, used: np.ndarray, letters: Letters):
+    """Forks, how often their contexts saw a 0 and a 1, for all classes that use
+    a word below the fork, and the places of these in a table of forks and classes."""
+    data = np.frombuffer(b" ".join(words) + b" ", np.uint8)
+    sums, uses = (np.concatenate([x[:1] * 0, x.cumsum(axis=0)]) for x in (counts, used.astype(np.int64)))
+    for forks in _gathered(_forks(list(words), shared.to_numpy())):
+        low, middle, high, at, level = forks[:5]
+        fork, group = np.nonzero(uses[high] - uses[low])
+        node = 2 * (1 << level | data[at].astype(np.int64) >> 8 - level)[fork]
+        two, last = (x[fork] for x in _before(data, at))
+        zeros, ones = (np.stack([
+            letters.after_two[two, node + bit], letters.after_one[group * 256 + last, node + bit],
+            seen.sum(axis=1)[fork], seen[fork, group]])
+            for bit, seen in enumerate((sums[middle] - sums[low], sums[high] - sums[middle])))
+        yield forks, zeros, ones, (fork, group)
+
+
+def _score_rows(batches: Iterable[pd.DataFrame], classes: TextClasses, pairs: np.ndarray, words: np.ndarray,
                 frequency: np.ndarray, scores: np.ndarray) -> Iterator[pd.DataFrame]:
     """A row per text with the sums over its frequent words, and a row for
     each other word, which a join will score."""
@@ -488,30 +563,23 @@ def _score_rows(batches: Iterable[pd.DataFrame], model: WordModel, words: np.nda
         texts = [_lower(t) for t in batch["text"]]
         for some in text_slices(texts):
             rows = batch.iloc[some]
-            tokens, first, before, group, ends, starts = _tokens(texts[some], model.classes)
+            tokens, first, before, group, starts, *_ = _tokens(texts[some], classes)
             keys, known = tokens.view(np.int64), np.zeros(len(tokens), bool)
-            base, score = np.zeros(len(tokens)), model.pairs[group, before, first]
+            base, score = np.zeros(len(tokens)), pairs[group, before, first]
             if len(words):
                 at = np.minimum(np.searchsorted(words, keys), len(words) - 1)
                 known = words[at] == keys
                 base = np.where(known, frequency[at], 0)
                 score = score + np.where(known, scores[at, group], 0)
-            own = group[starts]
             yield pd.DataFrame({
                 "row": rows["row"], "doc_id": rows["doc_id"].astype("Int64"), "training": rows["training"],
-                "bytes": list(map(len, texts[some])), "word": None, "class": None,
+                "bytes": list(map(len, texts[some])), "key": None, "class": None,
                 "n": np.diff(np.append(starts, len(tokens))),
                 "known": np.add.reduceat(known.astype(np.int64), starts),
                 "base": np.add.reduceat(base, starts),
-                "score": np.add.reduceat(score, starts) + model.classes.shares[own], "spelled": None})
-            data, triples, of_byte = _triples(texts[some], own)
-            begins = np.flatnonzero((triples % SYMBOLS > 0) & (triples // SYMBOLS == 0))
-            spelled = np.zeros(0)
-            if len(begins):
-                spelled = np.add.reduceat(model.letters[of_byte, triples] + model.bytes[data], begins)
+                "score": np.add.reduceat(score, starts) + classes.shares[group[starts]]})
             rare = np.flatnonzero(~known)
             row = rows["row"].to_numpy()[np.searchsorted(starts, rare, side="right") - 1]
             yield pd.DataFrame({
-                "row": row, "doc_id": None, "training": None, "bytes": None, "word": keys[rare],
-                "class": group[rare], "n": None, "known": None, "base": None, "score": None,
-                "spelled": (np.insert(spelled, ends, 0) + model.unknown[group])[rare]})
+                "row": row, "doc_id": None, "training": None, "bytes": None, "key": keys[rare],
+                "class": group[rare], "n": None, "known": None, "base": None, "score": None})

@@ -6,7 +6,6 @@ import zlib
 from collections import Counter
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import functions as F
 
 from downfield.llm import context_mixing, language_id, toxicity
@@ -85,20 +84,37 @@ def test_text_scores_beat_word_frequencies(spark):
 
 
 def test_word_tree_without_other_contexts_gives_frequencies():
-    """The forks below a word's first bits multiply to its share, whether its
+    """The forks behind a word's first bytes multiply to its share, whether its
     part of the tree is cut or not."""
-    rng = np.random.default_rng(5)
-    words = np.sort(rng.integers(0, 1 << 63, 3000, dtype=np.uint64) * np.uint64(2) & ~np.uint64(7))
-    counts = rng.integers(1, 50, (3000, 1)).astype(float)
-    first = np.bincount((words >> np.uint64(56)).astype(int), counts[:, 0], 256)
-    for depth in (8, 10):
-        cuts = (words >> np.uint64(64 - depth)).astype(np.int64)
-        tops = np.append(0, np.bincount(cuts, counts[:, 0], 1 << depth).cumsum())[:, None]
-        share = np.ones(3000)
-        frame = pd.DataFrame({"word": words.view(np.int64), "cut": cuts})
-        for own, bit, zeros, ones in context_mixing._forks(frame, counts, tops, depth):
-            share[own] *= (np.where(bit == 1, ones[:, 0], zeros[:, 0]) / (zeros + ones)[:, 0])
-        assert np.allclose(share, counts[:, 0] / first[(words >> np.uint64(56)).astype(int)])
+    rng = random.Random(5)
+    words = sorted({bytes(rng.choices(b"abcd\xc3", k=rng.randint(2, 9))) + b" " for _ in range(3000)})
+    counts = np.array([rng.randint(1, 50) for _ in words], float)
+    sums = np.append(0, counts.cumsum())
+    for depth in (1, 2):
+        shared = [w[:depth] for w in words]
+        share = np.ones(len(words))
+        for low, middle, high, _, _, own, fork, bit in context_mixing._forks(words, np.array(shared, object)):
+            ones = (sums[high] - sums[middle]) / (sums[high] - sums[low])
+            np.multiply.at(share, own, np.where(bit == 1, ones[fork], 1 - ones[fork]))
+        total = Counter()
+        for beginning, n in zip(shared, counts):
+            total[beginning] += n
+        assert np.allclose(share, counts / [total[b] for b in shared])
+
+
+def test_text_scores_predict_new_words_from_known_beginnings(spark, monkeypatch):
+    """Made-up words of two letters, so that only a long beginning tells how one
+    goes on. New words that begin like known ones are likelier than others."""
+    monkeypatch.setattr(context_mixing, "GROUP_WORDS", 500)
+    rng = random.Random(6)
+    stems = ["".join(rng.choices("ab", k=24)) for _ in range(40)]
+    texts = [" ".join(rng.choice(stems) + "".join(rng.choices("ab", k=8)) for _ in range(50)) for _ in range(200)]
+    texts += [" ".join(rng.choice(stems) + "".join(rng.choices("ab", k=12)) for _ in range(50)),
+              " ".join("".join(rng.choices("ab", k=36)) for _ in range(50))]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: r.score for r in context_mixing.score_texts(df, F.col("doc_id") < 200).collect()}
+    # A beginning is one of 40, or 24 letters of one bit each.
+    assert rows[200] > rows[201] + 50 * 10 * math.log10(2)
 
 
 def test_text_scores_know_rare_words_of_a_large_vocabulary(spark, monkeypatch):
